@@ -1,0 +1,34 @@
+"""Size-checked handling of lookup tables.
+
+Lookup tables (rule lists, dictionaries, catalogs, boundaries, cut values)
+are small and do not grow with the logs, so joining them by broadcast avoids
+shuffling the large side.  The size is still checked at run time: a lookup
+above the limit is joined the ordinary way (shuffle join, chosen by Spark)
+instead of being broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row limit for broadcasting a lookup table.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast-hint ``df`` when its size is proven small, else leave it to Spark."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a small rule table to the driver, failing loudly if it is not small."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect")
+    return rows
