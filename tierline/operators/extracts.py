@@ -157,3 +157,45 @@ def hourly_histogram(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
     kept = enriched.join(hosts, enriched["host_nowww"] == hosts["host"], "left_anti")
     return (kept.select("user_key", "event_date", utc_hour(F.col("event_time")).alias("hour"))
             .groupBy("user_key", "event_date", "hour").agg(F.count(F.lit(1)).alias("count")))
+
+
+# ---------------------------------------------------------------- one pass over clicks
+
+def click_extracts_long(clicks: DataFrame, rules: DataFrame,
+                        categories=CATEGORIES) -> DataFrame:
+    """All eight click extracts from one scan and one aggregation, in long form.
+
+    Rows: ``(extract_name, user_key, event_date, hour, count)`` where
+    ``extract_name`` is a category (hour null), ``payment`` (hour null) or
+    ``histogram`` (hour set).  Category and blocked-host lookups are attached
+    by broadcast hash joins, the payment patterns as one literal predicate,
+    then each click row emits its keys and a single ``groupBy`` counts them.
+    """
+    enriched = enrich_domains(pseudonymize(clicks))
+    doms = bounded_broadcast(
+        category_domains(rules, categories).groupBy("domain")
+        .agg(F.array_sort(F.collect_set("category")).alias("_cats")))
+    hosts = bounded_broadcast(blocked_hosts(rules).distinct()
+                              .select(F.col("host").alias("_bhost"), F.lit(True).alias("_blocked")))
+    rows = bounded_collect(payment_patterns(rules).distinct(), MAX_PAYMENT_PATTERNS,
+                           "payment patterns")
+    plist = sorted(r["pattern"] for r in rows if r["pattern"])
+    tagged = (enriched
+              .join(doms, "domain", "left")
+              .join(hosts, enriched["host_nowww"] == hosts["_bhost"], "left"))
+    null_hour = F.lit(None).cast("int")
+    keys = F.concat(
+        F.transform(F.coalesce(F.col("_cats"), F.array().cast("array<string>")),
+                    lambda c: F.struct(c.alias("extract_name"), null_hour.alias("hour"))),
+        F.when(payment_match(plist),
+               F.array(F.struct(F.lit("payment").alias("extract_name"), null_hour.alias("hour"))))
+        .otherwise(F.array().cast("array<struct<extract_name:string,hour:int>>")),
+        F.when((F.col("transition") != 255) & F.col("request").isNotNull()
+               & F.col("_blocked").isNull(),
+               F.array(F.struct(F.lit("histogram").alias("extract_name"),
+                                utc_hour(F.col("event_time")).alias("hour"))))
+        .otherwise(F.array().cast("array<struct<extract_name:string,hour:int>>")))
+    exploded = tagged.select("user_key", "event_date", F.explode(keys).alias("k"))
+    return (exploded.groupBy(F.col("k.extract_name").alias("extract_name"), "user_key",
+                             "event_date", F.col("k.hour").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("count")))

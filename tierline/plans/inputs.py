@@ -71,19 +71,35 @@ class Extracts:
         return out
 
 
+def split_click_extracts(long: DataFrame):
+    """Category visits, payments and hourly histogram from the long click aggregate."""
+    name = F.col("extract_name")
+    cats = long.where(name.isin(*CATEGORIES)).select(
+        "user_key", "event_date", name.alias("category"), "count")
+    pay = long.where(name == "payment").select("user_key", "event_date", "count")
+    hist = long.where(name == "histogram").select("user_key", "event_date", "hour", "count")
+    return cats, pay, hist
+
+
 def extracts_from_raw(spark: SparkSession, root: str, start, end) -> Extracts:
-    """Extracts of ``[start, end]`` computed straight from the raw logs."""
+    """Extracts of ``[start, end]`` computed straight from the raw logs.
+
+    The click log is scanned once: the eight click extracts come from one
+    aggregation (``click_extracts_long``) whose shuffle Spark reuses for the
+    three frames split from it.
+    """
     t = Tables(spark, root)
     start, end = as_date(start), as_date(end)
     rules = X.clean_rule_lists(t.url_lists)
-    clicks = scan_range(t.click_log, start, end)
+    long = X.click_extracts_long(scan_range(t.click_log, start, end), rules)
+    cats, pay, hist = split_click_extracts(long)
     return Extracts(
         demography=X.demography_snapshot(scan_range(t.demography, start, end)),
         hardware=X.user_devices(scan_range(t.device_metrics, start, end), t.hw_codes),
         location=X.user_regions(scan_range(t.region_log, start, end)),
-        category_visits=X.daily_category_visits(clicks, X.category_domains(rules)),
-        payment=X.payment_counts(clicks, X.payment_patterns(rules)),
-        histogram=X.hourly_histogram(clicks, X.blocked_hosts(rules)),
+        category_visits=cats,
+        payment=pay,
+        histogram=hist,
     )
 
 
