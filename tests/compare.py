@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)

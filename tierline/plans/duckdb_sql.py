@@ -172,7 +172,7 @@ ccuts AS (SELECT category, quantile_cont(total::DOUBLE, 0.35) AS c1, quantile_co
 affinity AS (SELECT t.user_key, t.category, t.total,
   ((t.total > c1)::INT + (t.total > c2)::INT + (t.total > c3)::INT) AS tier
   FROM totals t JOIN ccuts USING (category)),
-affinity_s AS (SELECT *, CASE tier WHEN 0 THEN 1.0 WHEN 1 THEN 2.0 WHEN 2 THEN 3.8 ELSE 5.0 END AS score
+affinity_s AS (SELECT *, (CASE tier WHEN 0 THEN 1.0 WHEN 1 THEN 2.0 WHEN 2 THEN 3.8 ELSE 5.0 END)::DOUBLE AS score
   FROM affinity),
 pay AS (SELECT DISTINCT user_key, 5.0 AS payment_score FROM pay_rows),
 work AS (SELECT user_key, sum(CASE WHEN hour BETWEEN 8 AND 19 THEN count ELSE 0 END) / sum(count) AS work_share
