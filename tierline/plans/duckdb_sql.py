@@ -94,7 +94,7 @@ CATEGORY_LIST = "('airline', 'luxury', 'resort', 'hotel', 'tour', 'shopping')"
 
 MAJOR_CITY_LIST = "('bảo long', 'ngọc sơn', 'vĩnh hà', 'an khánh', 'phú giang')"
 
-_RAW_USERS = """SELECT user_id FROM click_log UNION SELECT user_id FROM device_metrics
+RAW_USERS = """SELECT user_id FROM click_log UNION SELECT user_id FROM device_metrics
   UNION SELECT user_id FROM region_log UNION SELECT user_id FROM demography"""
 
 
@@ -102,10 +102,10 @@ def _d(day) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
-def window_extract_ctes(start, end) -> str:
+def window_extract_ctes(start, end, users_sql: str = RAW_USERS) -> str:
     """CTEs for the window's extracts: visits, pay_rows, hist, demo_rows, devices, regions."""
     s, e = _d(start), _d(end)
-    return f"""{user_keys_cte(_RAW_USERS)},
+    return f"""{user_keys_cte(users_sql)},
 {CLICKS_ENRICHED_CTE},
 {RULES_CTE},
 clicks_w AS (SELECT c.*, k.user_key FROM clicks_e c JOIN user_keys k USING (user_id)
