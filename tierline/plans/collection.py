@@ -20,7 +20,7 @@ from tierline.operators.dims import bounded_broadcast
 from tierline.plans import duckdb_sql as Q
 from tierline.plans.inputs import (EXTRACT_NAMES, Extracts, extracts_from_store,
                                    split_click_extracts, window_start)
-from tierline.session import work_path
+from tierline.session import dataset_path
 from tierline.sources.sinks import write_date_partitions
 from tierline.sources.tables import Tables, as_date, scan_day, scan_range
 
@@ -169,7 +169,7 @@ def extract_counts(ex: Extracts, by_day: bool) -> DataFrame:
 def collect_daily_extracts(spark: SparkSession, root: str, day=DEFAULT_END,
                            store: str | None = None) -> DataFrame:
     """Daily collection job: write the day's eleven extracts, report their sizes."""
-    store = store or work_path(spark, "extracts")
+    store = store or dataset_path(spark, root, "extracts")
     ex = collect_extracts(spark, root, day, day, store)
     counts = extract_counts(ex, by_day=False)
     names = spark.createDataFrame([(n,) for n in EXTRACT_NAMES], "extract_name STRING")
@@ -200,7 +200,7 @@ FROM names n LEFT JOIN ext e USING (extract_name) GROUP BY n.extract_name""")
 def collect_range_extracts(spark: SparkSession, root: str, start="2026-03-15",
                            end=DEFAULT_END, store: str | None = None) -> DataFrame:
     """Range collection job: every day's extracts in one run, sizes per extract and day."""
-    store = store or work_path(spark, "extracts")
+    store = store or dataset_path(spark, root, "extracts")
     ex = collect_extracts(spark, root, start, end, store)
     return extract_counts(ex, by_day=True).where(F.col("n_rows") > 0).select(
         "extract_name", "event_date", F.col("n_rows").cast("long"), F.col("users").cast("long"))

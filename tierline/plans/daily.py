@@ -30,7 +30,7 @@ from tierline.plans import duckdb_sql as Q
 from tierline.plans.collection import collect_extracts
 from tierline.plans.inputs import extracts_from_store, window_start
 from tierline.plans.scoring import lookups, resolve_identities, score_extracts
-from tierline.session import work_path
+from tierline.session import dataset_path
 from tierline.sources.sinks import days_in, done_stages, mark_done, write_csv, write_table
 from tierline.sources.tables import Tables, as_date, scan_range
 
@@ -38,8 +38,8 @@ PREDICTION_SCHEMA = T.StructType([T.StructField("browser_id", T.StringType()),
                                   T.StructField("income", T.IntegerType())])
 
 
-def _base(spark: SparkSession, out: str | None) -> str:
-    return (out or work_path(spark)).rstrip("/")
+def _base(spark: SparkSession, root: str, out: str | None) -> str:
+    return (out or dataset_path(spark, root)).rstrip("/")
 
 
 def _contiguous(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
@@ -130,7 +130,7 @@ def export_campaigns(spark: SparkSession, root: str, today=DEFAULT_END, campaign
     """
     from tierline.plans.scoring import score_window
     campaigns = default_campaigns() if campaigns is None else campaigns
-    base = _base(spark, out)
+    base = _base(spark, root, out)
     end = as_date(end)
     scores = score_window(spark, root, end, days, card)
     preds = resolve_identities(scores, Tables(spark, root).browser_map)
@@ -164,7 +164,7 @@ def daily_run(spark: SparkSession, root: str, as_of=DEFAULT_END, days: int = DEF
     as_of = as_date(as_of)
     today = as_date(today) if today else as_of
     campaigns = default_campaigns() if campaigns is None else campaigns
-    base = _base(spark, out)
+    base = _base(spark, root, out)
     runs_path = f"{base}/_runs"
     done = done_stages(spark, runs_path, "daily_run") if resume else set()
     window = days_in(window_start(as_of, days), as_of)
@@ -200,7 +200,7 @@ def backfill_segments(spark: SparkSession, root: str, first="2026-03-20", last=D
     from the written score tables.
     """
     first, last = as_date(first), as_date(last)
-    base = _base(spark, out)
+    base = _base(spark, root, out)
     runs_path = f"{base}/_runs"
     dates = days_in(first, last)
     ensure_extracts(spark, root, base, days_in(window_start(first, days), last))

@@ -10,7 +10,7 @@ from tierline.config import (CATEGORIES, DEFAULT_END, RANGE_DAYS,
 from tierline.operators import geocode as G
 from tierline.operators import tiers as TI
 from tierline.plans import feature_jobs as FJ
-from tierline.session import work_path
+from tierline.session import dataset_path
 from tierline.sources.sinks import write_csv, write_table
 from tierline.sources.tables import Tables
 
@@ -103,7 +103,7 @@ def user_addresses(spark: SparkSession, root: str, how: str = "hierarchy") -> Da
 def geocode_user_places(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each user's sorted distinct addresses and provinces; also written as CSV files."""
     places = G.user_places(user_addresses(spark, root).select("user_key", "address"))
-    out = out or work_path(spark, "user_places")
+    out = out or dataset_path(spark, root, "user_places")
     write_csv(places.select("user_key", F.to_json("addresses").alias("addresses"),
                             F.to_json("provinces").alias("provinces")), out)
     return places
@@ -133,14 +133,14 @@ def geocode_review_sample(spark: SparkSession, root: str, out: str | None = None
     sample = addr.groupBy("user_key", "address").agg(
         F.min(F.struct("lat", "lon")).alias("p")).select(
         "user_key", "address", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"))
-    write_csv(sample, out or work_path(spark, "geocode_review"))
+    write_csv(sample, out or dataset_path(spark, root, "geocode_review"))
     return sample
 
 
 def build_geocode_cache(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Address cache of every distinct rounded point that is not abroad, written by key."""
     cache = cache_from_points(Tables(spark, root).geo_points, Tables(spark, root).admin_areas)
-    path = out or work_path(spark, "geocode_cache")
+    path = out or dataset_path(spark, root, "geocode_cache")
     write_table(cache.repartition("lat", "lon").sortWithinPartitions("lat", "lon"), path)
     return spark.read.parquet(path)
 
@@ -183,7 +183,7 @@ def rank_users_geocoded(spark: SparkSession, root: str, end=DEFAULT_END, days: i
     for c in cols:
         total = total + F.col(c)
     result = merged.withColumn("total_score", F.round(total, 6))
-    path = out or work_path(spark, "geocoded_scores")
+    path = out or dataset_path(spark, root, "geocoded_scores")
     write_table(result, path)
     return spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ which is what tests and laptops need.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -80,6 +81,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tierline", *parts])
 
 
+def dataset_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Default output folder of jobs over the tables under ``root``.
+
+    Keyed by the input folder so runs over different inputs never share
+    extracts, checkpoints or run records.
+    """
+    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, f"data-{key}", *parts)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
