@@ -154,17 +154,19 @@ def geocode_through_cache(points: DataFrame, cache: DataFrame, areas: DataFrame,
                           cache_path: str | None = None) -> DataFrame:
     """Addresses of all distinct rounded points, geocoding only cache misses.
 
-    New non-abroad results are appended to ``cache_path`` when given.
+    The result is checkpointed before new non-abroad addresses are appended to
+    ``cache_path`` (when given), so it never sees its own appends.
     """
     pts = G.distinct_points(points)
     c = cache.select("lat", "lon", "address")
-    hits = pts.join(c, ["lat", "lon"])
+    hits = pts.join(c, ["lat", "lon"]).withColumn("_new", F.lit(False))
     misses = pts.join(c, ["lat", "lon"], "left_anti")
-    computed = G.geocode_hierarchy(misses, areas)
+    computed = G.geocode_hierarchy(misses, areas).withColumn("_new", F.lit(True))
+    result = hits.unionByName(computed).checkpoint()
     if cache_path:
-        computed = computed.checkpoint()
-        computed.where(F.col("address") != "abroad").write.mode("append").parquet(cache_path)
-    return hits.unionByName(computed)
+        (result.where(F.col("_new") & (F.col("address") != "abroad"))
+         .select("lat", "lon", "address").write.mode("append").parquet(cache_path))
+    return result.drop("_new")
 
 
 def rank_users_geocoded(spark: SparkSession, root: str, end=DEFAULT_END, days: int = RANGE_DAYS,
