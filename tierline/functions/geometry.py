@@ -1,8 +1,10 @@
 """Planar polygon expressions over rings stored as ``array<struct<x, y>>``.
 
 Rings are closed (the last vertex repeats the first); x is longitude and y
-latitude, distances are planar degrees.  Everything is built from Spark
-higher-order functions, so it runs on the executors without Python.
+latitude, distances are planar degrees.  Per-ring measures (area, centroid,
+bounds) are higher-order functions over the small boundary table; the
+per-point tests work on one edge per row (the boundary table exploded to
+edges), so they compile to plain generated code on the large side.
 """
 
 from __future__ import annotations
@@ -52,42 +54,38 @@ def ring_bounds(ring: Column) -> Column:
                     F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"))
 
 
-def ring_contains(ring: Column, px: Column, py: Column) -> Column:
-    """True when the point is inside the ring or on its boundary (crossing number)."""
-    edges = _safe_edges(ring)
+def ring_edge_rows(ring: Column) -> Column:
+    """Array of the ring's edges ``struct(ax, ay, bx, by)``, for exploding to rows."""
+    return _safe_edges(ring)
 
-    def on_edge(e):
-        cross = (e["bx"] - e["ax"]) * (py - e["ay"]) - (e["by"] - e["ay"]) * (px - e["ax"])
-        return ((cross == 0)
-                & (px >= F.least(e["ax"], e["bx"])) & (px <= F.greatest(e["ax"], e["bx"]))
-                & (py >= F.least(e["ay"], e["by"])) & (py <= F.greatest(e["ay"], e["by"])))
 
-    def crosses(e):
-        straddles = (e["ay"] > py) != (e["by"] > py)
-        x_at = e["ax"] + F.try_divide((py - e["ay"]) * (e["bx"] - e["ax"]), e["by"] - e["ay"])
-        return straddles & (px < x_at)
+def edge_on(px: Column, py: Column) -> Column:
+    """Point lies on the edge ``(ax, ay)-(bx, by)`` held in columns of the same row."""
+    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
+    cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    return ((cross == 0) & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
+            & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
 
-    boundary = F.exists(edges, on_edge)
-    crossings = F.size(F.filter(edges, crosses))
-    return boundary | (crossings % 2 == 1)
 
+def edge_crosses(px: Column, py: Column) -> Column:
+    """The rightward horizontal ray from the point crosses the edge (crossing number)."""
+    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
+    straddles = (ay > py) != (by > py)
+    x_at = ax + F.try_divide((py - ay) * (bx - ax), by - ay)
+    return straddles & (px < x_at)
 
-def ring_edge_distance(ring: Column, px: Column, py: Column) -> Column:
-    """Planar distance from the point to the nearest edge of the ring."""
-    edges = _safe_edges(ring)
 
-    def dist(e):
-        dx = e["bx"] - e["ax"]
-        dy = e["by"] - e["ay"]
-        len2 = dx * dx + dy * dy
-        t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(
-            F.lit(0.0), F.try_divide((px - e["ax"]) * dx + (py - e["ay"]) * dy, len2)))
-                   ).otherwise(F.lit(0.0))
-        qx = e["ax"] + t * dx
-        qy = e["ay"] + t * dy
-        return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
-
-    return F.array_min(F.transform(edges, dist))
+def edge_distance(px: Column, py: Column) -> Column:
+    """Planar distance from the point to the edge segment."""
+    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
+    dx = bx - ax
+    dy = by - ay
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(
+        F.lit(0.0), F.try_divide((px - ax) * dx + (py - ay) * dy, len2)))).otherwise(F.lit(0.0))
+    qx = ax + t * dx
+    qy = ay + t * dy
+    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
 
 
 def point_distance(ax: Column, ay: Column, bx: Column, by: Column) -> Column:

@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 # Default row limit for broadcasting a lookup table.
 BROADCAST_MAX_ROWS = 200_000
 
+# Checked plans: (semantic hash of the plan, limit) -> within the limit.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1.
+
+    The answer is remembered per plan, so a lookup read again within the
+    session is not counted twice.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tierline.config import (ABROAD, COORD_DECIMALS, LAT_RANGE, LON_RANGE, NEAREST_K,
                              NEAREST_MAX_DISTANCE, POLYGON_MAX_DISTANCE,
                              PROVINCE_MAX_DISTANCE)
-from tierline.functions.geometry import (point_distance, ring_area_centroid, ring_bounds,
-                                         ring_contains, ring_edge_distance)
+from tierline.functions.geometry import (edge_crosses, edge_distance, edge_on, point_distance,
+                                         ring_area_centroid, ring_bounds, ring_edge_rows)
 from tierline.operators.dims import BROADCAST_MAX_ROWS, bounded_broadcast, bounded_collect
 
 DEFAULT_CELL = 0.25
@@ -89,17 +89,6 @@ def _cell(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(cell)).cast("long")
 
 
-def ring_cells(rings: DataFrame, pad: float, cell: float) -> DataFrame:
-    """Rings exploded to the grid cells their bounding box padded by ``pad`` touches."""
-    b = ring_bounds(F.col("ring"))
-    with_b = rings.withColumn("_bb", b)
-    return (with_b
-            .withColumn("gx", F.explode(F.sequence(_cell(F.col("_bb.min_x") - pad, cell),
-                                                   _cell(F.col("_bb.max_x") + pad, cell))))
-            .withColumn("gy", F.explode(F.sequence(_cell(F.col("_bb.min_y") - pad, cell),
-                                                   _cell(F.col("_bb.max_y") + pad, cell)))))
-
-
 # ---------------------------------------------------------------- points
 
 def in_box(lat: Column, lon: Column, lat_range=LAT_RANGE, lon_range=LON_RANGE) -> Column:
@@ -125,34 +114,73 @@ def distinct_points(points: DataFrame, decimals: int = COORD_DECIMALS) -> DataFr
     return rounded(points, decimals).select("lat", "lon").distinct()
 
 
-def _ring_candidates(points: DataFrame, rings: DataFrame, pad: float, cell: float) -> DataFrame:
+def ring_edges(rings: DataFrame) -> DataFrame:
+    """One row per ring edge: ``area_id, ax, ay, bx, by`` (a fixed-size dimension)."""
+    return rings.select("area_id", F.explode(ring_edge_rows(F.col("ring"))).alias("e")).select(
+        "area_id", "e.ax", "e.ay", "e.bx", "e.by")
+
+
+def ring_tests(pairs: DataFrame, edges: DataFrame, keys: list[str],
+               with_distance: bool) -> DataFrame:
+    """Containment (boundary inside) and, optionally, edge distance per candidate pair.
+
+    ``pairs`` holds ``lat, lon, area_id`` and the ``keys`` to keep; every pair
+    is joined to its ring's edges (broadcast) and folded back per pair.
+    """
+    e = bounded_broadcast(edges, BROADCAST_MAX_ROWS * 10)
+    px, py = F.col("lon"), F.col("lat")
+    j = pairs.join(e, "area_id")
+    aggs = [F.max(edge_on(px, py)).alias("_on"),
+            F.sum(edge_crosses(px, py).cast("int")).alias("_cross")]
+    if with_distance:
+        aggs.append(F.min(edge_distance(px, py)).alias("dist"))
+    out = j.groupBy(*keys).agg(*aggs)
+    return out.withColumn("inside", F.col("_on") | (F.col("_cross") % 2 == 1)).drop(
+        "_on", "_cross")
+
+
+def _candidates(points: DataFrame, rings: DataFrame, pad: float, cell: float) -> DataFrame:
     """Point x ring pairs whose ring box padded by ``pad`` holds the point."""
-    cells = bounded_broadcast(ring_cells(rings, pad, cell), BROADCAST_MAX_ROWS * 10)
+    dim = rings.select("area_id", ring_bounds(F.col("ring")).alias("_bb"),
+                       *[c for c in rings.columns if c not in ("area_id", "ring")])
+    cells = (dim
+             .withColumn("gx", F.explode(F.sequence(_cell(F.col("_bb.min_x") - pad, cell),
+                                                    _cell(F.col("_bb.max_x") + pad, cell))))
+             .withColumn("gy", F.explode(F.sequence(_cell(F.col("_bb.min_y") - pad, cell),
+                                                    _cell(F.col("_bb.max_y") + pad, cell)))))
+    cells = bounded_broadcast(cells, BROADCAST_MAX_ROWS * 10)
     pts = points.withColumn("gx", _cell(F.col("lon"), cell)).withColumn(
         "gy", _cell(F.col("lat"), cell))
     joined = pts.join(cells, ["gx", "gy"])
     return joined.where(
         F.col("lon").between(F.col("_bb.min_x") - pad, F.col("_bb.max_x") + pad)
-        & F.col("lat").between(F.col("_bb.min_y") - pad, F.col("_bb.max_y") + pad))
+        & F.col("lat").between(F.col("_bb.min_y") - pad, F.col("_bb.max_y") + pad)).drop(
+        "gx", "gy", "_bb")
 
 
 def _best_ring(points: DataFrame, rings: DataFrame, pad: float, cell: float,
                payload: list[str]) -> DataFrame:
     """Per point: the containing ring with the smallest id, else the nearest ring.
 
-    Returns ``lat, lon, best`` with ``best = struct(outside, dist, area_id,
-    payload...)`` (``outside`` 0 for containing), or null without candidates.
+    Containment is tested first against rings whose own box holds the point
+    (one or two per point); only points no ring contains search the rings
+    within ``pad`` by edge distance.  Returns ``lat, lon, best`` with
+    ``best = struct(outside, dist, area_id, payload...)``, null without
+    candidates.
     """
-    cand = _ring_candidates(points, rings, pad, cell)
-    inside = ring_contains(F.col("ring"), F.col("lon"), F.col("lat"))
-    scored = cand.select(
-        "lat", "lon",
-        F.struct(F.when(inside, F.lit(0)).otherwise(F.lit(1)).alias("outside"),
-                 F.when(inside, F.lit(0.0)).otherwise(
-                     ring_edge_distance(F.col("ring"), F.col("lon"), F.col("lat"))).alias("dist"),
-                 F.col("area_id"), *[F.col(p) for p in payload]).alias("c"))
-    best = scored.groupBy("lat", "lon").agg(F.min("c").alias("best"))
-    return points.join(best, ["lat", "lon"], "left")
+    edges = ring_edges(rings)
+    keys = ["lat", "lon", "area_id"] + payload
+    tight = ring_tests(_candidates(points, rings, 0.0, cell), edges, keys, with_distance=False)
+    contained = tight.where("inside").groupBy("lat", "lon").agg(F.min(F.struct(
+        F.lit(0).alias("outside"), F.lit(0.0).alias("dist"), "area_id", *payload)).alias("best"))
+    rest = points.join(contained.select("lat", "lon"), ["lat", "lon"], "left_anti")
+    near = ring_tests(_candidates(rest, rings, pad, cell), edges, keys, with_distance=True)
+    nearest = near.groupBy("lat", "lon").agg(F.min(F.struct(
+        F.when(F.col("inside"), 0).otherwise(1).alias("outside"),
+        F.when(F.col("inside"), F.lit(0.0)).otherwise(F.col("dist")).alias("dist"),
+        "area_id", *payload)).alias("best"))
+    found = contained.unionByName(nearest)
+    return points.join(found, ["lat", "lon"], "left")
 
 
 def geocode_hierarchy(points: DataFrame, areas: DataFrame, aliases: DataFrame | None = None,
@@ -168,7 +196,8 @@ def geocode_hierarchy(points: DataFrame, areas: DataFrame, aliases: DataFrame |
     """
     pts = points.select("lat", "lon").distinct()
     box = in_box(F.col("lat"), F.col("lon"))
-    rings = normalize_places(areas).select("area_id", "ring", "province_norm", "district_norm")
+    rings = normalize_places(areas, aliases).select("area_id", "ring", "province_norm",
+                                                    "district_norm")
     best = _best_ring(pts.where(box), rings, max_distance, cell,
                       ["district_norm", "province_norm"])
     found = (F.col("best").isNotNull()
@@ -218,13 +247,15 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
     farther than ``max_distance``.  Candidates come from a grid join within
     ``radius``; points with fewer than ``k`` candidates there (and a nearest
     centroid close enough to matter) are retried with a radius spanning every
-    centroid, so the top ``k`` is always exact.
+    centroid, so the top ``k`` is always exact.  Only the top ``k`` rings of
+    a point get the containment test.
     """
+    from pyspark.sql import Window
     pts = points.select("lat", "lon").distinct()
     box = in_box(F.col("lat"), F.col("lon"))
     dim = boundary_dim(areas, 0)
-    centroids = dim.join(areas.select("area_id", "ring"), "area_id").select(
-        "area_id", "label", "ring", "cx", "cy").where(F.col("cx").isNotNull())
+    centroids = dim.select("area_id", "label", "cx", "cy").where(F.col("cx").isNotNull())
+    edges = ring_edges(areas.select("area_id", "ring"))
     ext = bounded_collect(centroids.agg(
         F.min("cx").alias("a"), F.max("cx").alias("b"), F.min("cy").alias("c"),
         F.max("cy").alias("d")), 1, "centroid extent")[0]
@@ -247,21 +278,23 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
                 .join(cells, ["gx", "gy"])
                 .withColumn("d", point_distance(F.col("lon"), F.col("lat"), F.col("cx"), F.col("cy")))
                 .where(F.col("d") <= r))
-        ranked = cand.select("lat", "lon", F.struct(
-            F.col("d"), F.col("area_id"),
-            ring_contains(F.col("ring"), F.col("lon"), F.col("lat")).alias("inside"),
-            F.col("label")).alias("c"))
-        # Candidates per point are bounded by the centroids within the radius.
-        agg = ranked.groupBy("lat", "lon").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.slice(F.array_sort(F.collect_list("c")), 1, k).alias("top"))
-        per = todo.join(agg, ["lat", "lon"], "left")
-        nearest = F.try_element_at(F.col("top"), F.lit(1))
-        far = F.col("top").isNull() | (nearest["d"] > max_distance)
+        per_point = Window.partitionBy("lat", "lon")
+        ranked = cand.select(
+            "lat", "lon", "area_id", "label", "d",
+            F.row_number().over(per_point.orderBy("d", "area_id")).alias("rank"),
+            F.count(F.lit(1)).over(per_point).alias("n"))
+        top = ranked.where(F.col("rank") <= k)
+        tested = ring_tests(top, edges, ["lat", "lon", "area_id", "label", "d", "rank", "n"],
+                            with_distance=False)
+        pick = tested.groupBy("lat", "lon").agg(
+            F.min(F.struct(F.when(F.col("inside"), 0).otherwise(1).alias("o"),
+                           "rank", "label")).alias("pick"),
+            F.min(F.struct("rank", "d")).alias("first"),
+            F.max("n").alias("n"))
+        per = todo.join(pick, ["lat", "lon"], "left")
+        far = F.col("first").isNull() | (F.col("first.d") > max_distance)
         resolved = far | (F.col("n") >= k) | F.lit(last)
-        first_in = F.try_element_at(F.filter(F.col("top"), lambda x: x["inside"]), F.lit(1))
-        address = F.when(far, F.lit(ABROAD)).otherwise(
-            F.coalesce(first_in["label"], nearest["label"]))
+        address = F.when(far, F.lit(ABROAD)).otherwise(F.col("pick.label"))
         results.append(per.where(resolved).select("lat", "lon", address.alias("address")))
         if last:
             break

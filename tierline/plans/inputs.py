@@ -85,13 +85,14 @@ def extracts_from_raw(spark: SparkSession, root: str, start, end) -> Extracts:
     """Extracts of ``[start, end]`` computed straight from the raw logs.
 
     The click log is scanned once: the eight click extracts come from one
-    aggregation (``click_extracts_long``) whose shuffle Spark reuses for the
-    three frames split from it.
+    aggregation (``click_extracts_long``), checkpointed to the shared folder
+    because three consumers filter it differently (the optimizer would push
+    each filter below the aggregate and scan the log three times).
     """
     t = Tables(spark, root)
     start, end = as_date(start), as_date(end)
     rules = X.clean_rule_lists(t.url_lists)
-    long = X.click_extracts_long(scan_range(t.click_log, start, end), rules)
+    long = X.click_extracts_long(scan_range(t.click_log, start, end), rules).checkpoint()
     cats, pay, hist = split_click_extracts(long)
     return Extracts(
         demography=X.demography_snapshot(scan_range(t.demography, start, end)),
