@@ -7,11 +7,14 @@ from the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import duckdb
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 from tierline.session import build_session
 
 TABLES = ("click_log", "device_metrics", "region_log", "demography", "geo_points",
