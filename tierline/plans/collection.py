@@ -173,9 +173,10 @@ def collect_daily_extracts(spark: SparkSession, root: str, day=DEFAULT_END,
     ex = collect_extracts(spark, root, day, day, store)
     counts = extract_counts(ex, by_day=False)
     names = spark.createDataFrame([(n,) for n in EXTRACT_NAMES], "extract_name STRING")
+    # Checkpointed so the report stays valid when a rerun replaces the files.
     return F.broadcast(names).join(counts, "extract_name", "left").select(
         "extract_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+        F.coalesce("users", F.lit(0)).cast("long").alias("users")).checkpoint()
 
 
 def _extract_rows_sql(start, end) -> str:
@@ -203,7 +204,8 @@ def collect_range_extracts(spark: SparkSession, root: str, start="2026-03-15",
     store = store or dataset_path(spark, root, "extracts")
     ex = collect_extracts(spark, root, start, end, store)
     return extract_counts(ex, by_day=True).where(F.col("n_rows") > 0).select(
-        "extract_name", "event_date", F.col("n_rows").cast("long"), F.col("users").cast("long"))
+        "extract_name", "event_date", F.col("n_rows").cast("long"),
+        F.col("users").cast("long")).checkpoint()
 
 
 COLLECT_RANGE_EXTRACTS_SQL = (_extract_rows_sql(as_date("2026-03-15"), DEFAULT_END) + """

@@ -140,7 +140,8 @@ def export_campaigns(spark: SparkSession, root: str, today=DEFAULT_END, campaign
     active = active_campaigns(campaigns, today)
     if not active:
         return spark.createDataFrame([], "browser_id STRING, category_id INT")
-    return audiences(stored, _campaign_frame(spark, active)).select("browser_id", "category_id")
+    return audiences(stored, _campaign_frame(spark, active)).select(
+        "browser_id", "category_id").checkpoint()
 
 
 EXPORT_CAMPAIGNS_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + """,
@@ -179,7 +180,8 @@ def daily_run(spark: SparkSession, root: str, as_of=DEFAULT_END, days: int = DEF
         write_campaigns(spark, preds, campaigns, today,
                         f"{base}/campaigns/as_of={as_of.isoformat()}")
         mark_done(spark, runs_path, "daily_run", "export", as_of)
-    return preds
+    # Checkpointed so the result stays valid when a rerun replaces the files.
+    return preds.checkpoint()
 
 
 DAILY_RUN_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + """
@@ -213,7 +215,7 @@ def backfill_segments(spark: SparkSession, root: str, first="2026-03-20", last=D
     paths = [f"{base}/scores/as_of={d.isoformat()}" for d in dates]
     scores = spark.read.option("basePath", f"{base}/scores").parquet(*paths)
     return scores.select(F.col("as_of").cast("date").alias("as_of"), "user_key", "total_score",
-                         "income")
+                         "income").checkpoint()
 
 
 def rolling_affinity_of(visits: DataFrame, first, last, days: int = DEFAULT_DAYS,

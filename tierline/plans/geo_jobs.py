@@ -142,7 +142,7 @@ def build_geocode_cache(spark: SparkSession, root: str, out: str | None = None)
     cache = cache_from_points(Tables(spark, root).geo_points, Tables(spark, root).admin_areas)
     path = out or dataset_path(spark, root, "geocode_cache")
     write_table(cache.repartition("lat", "lon").sortWithinPartitions("lat", "lon"), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).checkpoint()
 
 
 def cache_from_points(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def rank_users_geocoded(spark: SparkSession, root: str, end=DEFAULT_END, days: i
     result = merged.withColumn("total_score", F.round(total, 6))
     path = out or dataset_path(spark, root, "geocoded_scores")
     write_table(result, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).checkpoint()
 
 
 
