@@ -6,6 +6,8 @@ which carry nulls, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import inspect
+
 import duckdb
 import pytest
 
@@ -62,7 +64,8 @@ def test_every_job_has_sql():
 @pytest.mark.parametrize("mod,name", JOBS, ids=[n for _, n in JOBS])
 def test_job_matches_sql(spark, duck_by_scale, tmp_path, mod, name):
     root = data_dir("sf0.01")
-    kwargs = {"out": str(tmp_path)} if "out" in getattr(mod, name).__code__.co_varnames else {}
+    params = inspect.signature(getattr(mod, name)).parameters
+    kwargs = {"out": str(tmp_path)} if "out" in params else {}
     df = getattr(mod, name)(spark, root, **kwargs)
     assert_same_rows(df, duck_by_scale("sf0.01"), getattr(mod, name.upper() + "_SQL"))
 
