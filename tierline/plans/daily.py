@@ -60,8 +60,7 @@ def ensure_extracts(spark: SparkSession, root: str, base: str, days: list[dt.dat
     missing = sorted({d for d in days if ("extracts", d) not in done} | set(always))
     for start, end in _contiguous(missing):
         collect_extracts(spark, root, start, end, f"{base}/extracts")
-        for d in days_in(start, end):
-            mark_done(spark, runs_path, "collect", "extracts", d)
+        mark_done(spark, runs_path, "collect", "extracts", *days_in(start, end))
 
 
 def read_predictions(spark: SparkSession, base: str, as_of) -> DataFrame:

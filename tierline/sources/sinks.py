@@ -36,19 +36,28 @@ def days_in(start, end) -> list[dt.date]:
 
 def write_date_partitions(df: DataFrame, path: str, start, end,
                           partition_col: str = "event_date", file_format: str = "parquet",
-                          **options) -> None:
+                          present: set | None = None, **options) -> None:
     """Replace the ``[start, end]`` partitions of ``path`` with the rows of ``df``.
 
     ``df`` must only hold rows of that range.  Days without rows are written
-    as empty partitions.
+    as empty partitions.  A one-day range is written straight into its day
+    folder; a longer range uses dynamic partition overwrite, then fills the
+    days absent from ``present`` (computed when not given).
     """
     spark = df.sparkSession
+    start, end = as_date(start), as_date(end)
+    data_cols = [f.name for f in df.schema.fields if f.name != partition_col]
+    if start == end:
+        (df.select(*data_cols).write.mode("overwrite").format(file_format).options(**options)
+         .save(f"{path}/{partition_col}={start.isoformat()}"))
+        return
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).format(file_format).options(**options).save(path))
-    # The set of days present is bounded by the length of the range.
-    present = {r[0] for r in df.select(partition_col).distinct().collect()}
-    data_cols = [f for f in df.schema.fields if f.name != partition_col]
-    empty = spark.createDataFrame([], T.StructType(data_cols))
+    if present is None:
+        # The set of days present is bounded by the length of the range.
+        present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    empty = spark.createDataFrame([], T.StructType(
+        [f for f in df.schema.fields if f.name != partition_col]))
     for day in days_in(start, end):
         if day not in present:
             (empty.write.mode("overwrite").format(file_format).options(**options)
@@ -67,10 +76,12 @@ def write_csv(df: DataFrame, path: str, header: bool = True, compression: str =
      .option("compression", compression).option("sep", sep).csv(path))
 
 
-def mark_done(spark: SparkSession, runs_path: str, job: str, stage: str, day) -> None:
-    """Record a finished stage of a job for one day."""
-    row = [(job, stage, as_date(day), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
+def mark_done(spark: SparkSession, runs_path: str, job: str, stage: str, *days) -> None:
+    """Record a finished stage of a job for one or more days (one small file)."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(job, stage, as_date(d), now) for d in days]
+    if rows:
+        spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
 
 
 def done_stages(spark: SparkSession, runs_path: str, job: str) -> set[tuple[str, dt.date]]:

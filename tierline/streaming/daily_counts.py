@@ -165,35 +165,31 @@ def finalize_complete_days(store: PartialStore, extracts_dir: str,
                            names=CLICK_EXTRACTS) -> list[dt.date]:
     """Write the click extracts of days that can no longer receive rows, once each."""
     spark = store.spark
-    newest = store.newest_day("click_log")
-    if newest is None:
+    long = store.click_long()
+    # One small aggregate: which (extract, day) pairs exist.
+    pairs = long.groupBy("extract_name", "event_date").count().collect()
+    if not pairs:
         return []
+    newest = max(r.event_date for r in pairs)
+    oldest = min(r.event_date for r in pairs)
     through = newest - dt.timedelta(days=lateness_days + 1)
     runs = f"{store.base}/_runs"
     done = {d for s, d in done_stages(spark, runs, "stream_extracts") if s == "finalized"}
-    long = store.click_long()
-    oldest = long.agg(F.min("event_date")).collect()[0][0]
     todo = [d for d in days_in(oldest, through) if d not in done] if oldest <= through else []
     if not todo:
         return []
     part = long.where(F.col("event_date").between(F.lit(todo[0]), F.lit(todo[-1])))
-    from tierline.plans.inputs import Extracts, split_click_extracts
+    from tierline.plans.inputs import split_click_extracts
     cats, pay, hist = split_click_extracts(part)
-    named = Extracts(demography=None, hardware=None, location=None, category_visits=cats,
-                     payment=pay, histogram=hist)
-    for c in CATEGORIES:
-        if c in names:
-            write_date_partitions(named.category_visits.where(F.col("category") == c)
-                                  .select("user_key", "count", "event_date"),
-                                  f"{extracts_dir}/{c}", todo[0], todo[-1])
-    if "payment" in names:
-        write_date_partitions(pay.select("user_key", "count", "event_date"),
-                              f"{extracts_dir}/payment", todo[0], todo[-1])
-    if "histogram" in names:
-        write_date_partitions(hist.select("user_key", "hour", "count", "event_date"),
-                              f"{extracts_dir}/histogram", todo[0], todo[-1])
-    for d in todo:
-        mark_done(spark, runs, "stream_extracts", "finalized", d)
+    frames = {c: cats.where(F.col("category") == c).select("user_key", "count", "event_date")
+              for c in CATEGORIES}
+    frames["payment"] = pay.select("user_key", "count", "event_date")
+    frames["histogram"] = hist.select("user_key", "hour", "count", "event_date")
+    for name in names:
+        present = {r.event_date for r in pairs if r.extract_name == name}
+        write_date_partitions(frames[name], f"{extracts_dir}/{name}", todo[0], todo[-1],
+                              present=present)
+    mark_done(spark, runs, "stream_extracts", "finalized", *todo)
     return todo
 
 
