@@ -88,11 +88,13 @@ def _user_points(spark, root) -> DataFrame:
 
 
 def user_addresses(spark: SparkSession, root: str, how: str = "hierarchy") -> DataFrame:
-    """``(user_key, lat, lon, address)`` for every point row with both coordinates.
+    """``(user_key, lat, lon, address)`` for every distinct user point with both coordinates.
 
-    Distinct points are geocoded once and joined back on the rounded point.
+    Repeated rows are folded first (partial aggregation, so a user reporting
+    one place millions of times costs one row); distinct points are geocoded
+    once and joined back on the rounded point.
     """
-    pts = _user_points(spark, root)
+    pts = _user_points(spark, root).distinct()
     areas = Tables(spark, root).admin_areas
     distinct = pts.select("lat", "lon").distinct()
     coder = {"hierarchy": G.geocode_hierarchy, "nearest": G.geocode_nearest,
