@@ -265,3 +265,17 @@ def test_erfc_accuracy(spark):
     got = [r[0] for r in df.select(erfc(F.col("x"))).collect()]
     for x, g in zip(xs, got):
         assert math.isclose(g, math.erfc(x), rel_tol=2e-7, abs_tol=1e-12)
+
+
+def test_apply_scorecard(spark):
+    from tierline.config import AGE_SCORES, INTEL_FAMILY_SCORES, RAM_SCORE_BANDS
+    from tierline.functions.scoring import (BandRule, ColumnRule, LookupRule, PatternRule,
+                                            apply_scorecard)
+    df = spark.createDataFrame([(3, 3000, "intel i7-8700", 2), (9, None, "amd", 0)],
+                               "age INT, ram INT, cpu STRING, n INT")
+    rules = [LookupRule("age", "age", AGE_SCORES), BandRule("ram", "ram", RAM_SCORE_BANDS, 5.0),
+             PatternRule("cpu", "cpu", INTEL_FAMILY_SCORES),
+             ColumnRule("twice", lambda: F.col("n") * 2)]
+    rows = apply_scorecard(df, rules).collect()
+    assert [(r.age_score, r.ram_score, r.cpu_score, r.twice_score) for r in rows] == [
+        (4.5, 2.5, 5.0, 4.0), (0.0, None, None, 0.0)]

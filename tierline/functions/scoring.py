@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,3 +76,59 @@ def tier_ties_up(value: Column, cuts) -> Column:
         cut = cut if isinstance(cut, Column) else F.lit(float(cut))
         total = total + F.coalesce(value >= cut, F.lit(False)).cast("int")
     return total
+
+
+# ---------------------------------------------------------------- scorecards
+
+class Rule:
+    """One scoring rule: a name and a way to turn a row into a score Column."""
+
+    name: str
+
+    def column(self) -> Column:
+        raise NotImplementedError
+
+
+class LookupRule(Rule):
+    """Exact-match label -> score (unlisted or null labels score ``default``)."""
+
+    def __init__(self, name: str, source: str, mapping: Mapping, default=0.0):
+        self.name, self.source, self.mapping, self.default = name, source, dict(mapping), default
+
+    def column(self) -> Column:
+        return lookup(F.col(self.source), self.mapping, self.default)
+
+
+class BandRule(Rule):
+    """First ``(upper bound, score)`` band holding the value, else ``otherwise``."""
+
+    def __init__(self, name: str, source: str, bands, otherwise):
+        self.name, self.source, self.bands, self.otherwise = name, source, tuple(bands), otherwise
+
+    def column(self) -> Column:
+        return upper_bound_bands(F.col(self.source), self.bands, self.otherwise)
+
+
+class PatternRule(Rule):
+    """Score of the first regular expression found in the text (case ignored)."""
+
+    def __init__(self, name: str, source: str, patterns, default=None):
+        self.name, self.source, self.patterns, self.default = name, source, tuple(patterns), default
+
+    def column(self) -> Column:
+        return first_matching_pattern(F.col(self.source), self.patterns, True, self.default)
+
+
+class ColumnRule(Rule):
+    """A custom rule: any function of the row returning a score Column."""
+
+    def __init__(self, name: str, build):
+        self.name, self.build = name, build
+
+    def column(self) -> Column:
+        return self.build()
+
+
+def apply_scorecard(df: DataFrame, rules) -> DataFrame:
+    """Add ``<name>_score`` for every rule in one projection."""
+    return df.withColumns({f"{r.name}_score": r.column().cast("double") for r in rules})

@@ -413,3 +413,8 @@ def score_diagnostics(spark: SparkSession, root: str, end=DEFAULT_END,
         F.struct(F.lit("share_above").alias("section"), F.lit(str(lim)).alias("label"),
                  F.col(f"`{lim}`").alias("value")) for lim in (15, 20)])).alias("r")).select("r.*")
     return summary.unionByName(tiers).unionByName(hist).unionByName(above)
+
+
+def preview(df: DataFrame, n: int = 20, key: str = "user_key") -> DataFrame:
+    """The first ``n`` rows in ``key`` order, for a quick look at a table."""
+    return df.orderBy(key).limit(n)

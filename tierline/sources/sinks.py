@@ -47,6 +47,10 @@ def write_date_partitions(df: DataFrame, path: str, start, end,
     spark = df.sparkSession
     start, end = as_date(start), as_date(end)
     data_cols = [f.name for f in df.schema.fields if f.name != partition_col]
+    # Rows of a user sit together in each file: better compression, and
+    # readers filtering on the user key skip row groups.
+    if "user_key" in data_cols:
+        df = df.sortWithinPartitions("user_key")
     if start == end:
         (df.select(*data_cols).write.mode("overwrite").format(file_format).options(**options)
          .save(f"{path}/{partition_col}={start.isoformat()}"))
