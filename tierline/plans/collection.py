@@ -20,7 +20,7 @@ from tierline.operators.dims import bounded_broadcast
 from tierline.plans import duckdb_sql as Q
 from tierline.plans.inputs import (EXTRACT_NAMES, Extracts, extracts_from_store,
                                    split_click_extracts, window_start)
-from tierline.session import dataset_path
+from tierline.session import checkpointed, dataset_path
 from tierline.sources.sinks import write_date_partitions
 from tierline.sources.tables import Tables, as_date, scan_day, scan_range
 
@@ -140,7 +140,7 @@ def collect_extracts(spark: SparkSession, root: str, start, end, store: str) ->
     t = Tables(spark, root)
     start, end = as_date(start), as_date(end)
     rules = X.clean_rule_lists(t.url_lists)
-    long = X.click_extracts_long(scan_range(t.click_log, start, end), rules).checkpoint()
+    long = X.click_extracts_long(scan_range(t.click_log, start, end), rules).transform(checkpointed)
     cats, pay, hist = split_click_extracts(long)
     ex = Extracts(
         demography=X.demography_snapshot(scan_range(t.demography, start, end)),
@@ -176,7 +176,7 @@ def collect_daily_extracts(spark: SparkSession, root: str, day=DEFAULT_END,
     # Checkpointed so the report stays valid when a rerun replaces the files.
     return F.broadcast(names).join(counts, "extract_name", "left").select(
         "extract_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("users", F.lit(0)).cast("long").alias("users")).checkpoint()
+        F.coalesce("users", F.lit(0)).cast("long").alias("users")).transform(checkpointed)
 
 
 def _extract_rows_sql(start, end) -> str:
@@ -205,7 +205,7 @@ def collect_range_extracts(spark: SparkSession, root: str, start="2026-03-15",
     ex = collect_extracts(spark, root, start, end, store)
     return extract_counts(ex, by_day=True).where(F.col("n_rows") > 0).select(
         "extract_name", "event_date", F.col("n_rows").cast("long"),
-        F.col("users").cast("long")).checkpoint()
+        F.col("users").cast("long")).transform(checkpointed)
 
 
 COLLECT_RANGE_EXTRACTS_SQL = (_extract_rows_sql(as_date("2026-03-15"), DEFAULT_END) + """

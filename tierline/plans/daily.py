@@ -30,7 +30,7 @@ from tierline.plans import duckdb_sql as Q
 from tierline.plans.collection import collect_extracts
 from tierline.plans.inputs import extracts_from_store, window_start
 from tierline.plans.scoring import lookups, resolve_identities, score_extracts
-from tierline.session import dataset_path
+from tierline.session import checkpointed, dataset_path
 from tierline.sources.sinks import days_in, done_stages, mark_done, write_csv, write_table
 from tierline.sources.tables import Tables, as_date, scan_range
 
@@ -140,7 +140,7 @@ def export_campaigns(spark: SparkSession, root: str, today=DEFAULT_END, campaign
     if not active:
         return spark.createDataFrame([], "browser_id STRING, category_id INT")
     return audiences(stored, _campaign_frame(spark, active)).select(
-        "browser_id", "category_id").checkpoint()
+        "browser_id", "category_id").transform(checkpointed)
 
 
 EXPORT_CAMPAIGNS_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + """,
@@ -180,7 +180,7 @@ def daily_run(spark: SparkSession, root: str, as_of=DEFAULT_END, days: int = DEF
                         f"{base}/campaigns/as_of={as_of.isoformat()}")
         mark_done(spark, runs_path, "daily_run", "export", as_of)
     # Checkpointed so the result stays valid when a rerun replaces the files.
-    return preds.checkpoint()
+    return checkpointed(preds)
 
 
 DAILY_RUN_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + """
@@ -214,7 +214,7 @@ def backfill_segments(spark: SparkSession, root: str, first="2026-03-20", last=D
     paths = [f"{base}/scores/as_of={d.isoformat()}" for d in dates]
     scores = spark.read.option("basePath", f"{base}/scores").parquet(*paths)
     return scores.select(F.col("as_of").cast("date").alias("as_of"), "user_key", "total_score",
-                         "income").checkpoint()
+                         "income").transform(checkpointed)
 
 
 def rolling_affinity_of(visits: DataFrame, first, last, days: int = DEFAULT_DAYS,

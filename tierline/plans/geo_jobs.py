@@ -10,7 +10,7 @@ from tierline.config import (CATEGORIES, DEFAULT_END, RANGE_DAYS,
 from tierline.operators import geocode as G
 from tierline.operators import tiers as TI
 from tierline.plans import feature_jobs as FJ
-from tierline.session import dataset_path
+from tierline.session import checkpointed, dataset_path
 from tierline.sources.sinks import write_csv, write_table
 from tierline.sources.tables import Tables
 
@@ -144,7 +144,7 @@ def build_geocode_cache(spark: SparkSession, root: str, out: str | None = None)
     cache = cache_from_points(Tables(spark, root).geo_points, Tables(spark, root).admin_areas)
     path = out or dataset_path(spark, root, "geocode_cache")
     write_table(cache.repartition("lat", "lon").sortWithinPartitions("lat", "lon"), path)
-    return spark.read.parquet(path).checkpoint()
+    return spark.read.parquet(path).transform(checkpointed)
 
 
 def cache_from_points(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def geocode_through_cache(points: DataFrame, cache: DataFrame, areas: DataFrame,
     hits = pts.join(c, ["lat", "lon"]).withColumn("_new", F.lit(False))
     misses = pts.join(c, ["lat", "lon"], "left_anti")
     computed = G.geocode_hierarchy(misses, areas).withColumn("_new", F.lit(True))
-    result = hits.unionByName(computed).checkpoint()
+    result = hits.unionByName(computed).transform(checkpointed)
     if cache_path:
         (result.where(F.col("_new") & (F.col("address") != "abroad"))
          .select("lat", "lon", "address").write.mode("append").parquet(cache_path))
@@ -189,7 +189,7 @@ def rank_users_geocoded(spark: SparkSession, root: str, end=DEFAULT_END, days: i
     result = merged.withColumn("total_score", F.round(total, 6))
     path = out or dataset_path(spark, root, "geocoded_scores")
     write_table(result, path)
-    return spark.read.parquet(path).checkpoint()
+    return spark.read.parquet(path).transform(checkpointed)
 
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tierline.config import CATEGORIES
 from tierline.operators import extracts as X
+from tierline.session import checkpointed
 from tierline.sources.tables import Tables, as_date, scan_range
 
 EXTRACT_NAMES = ("demography", "hardware", "location") + CATEGORIES + ("payment", "histogram")
@@ -92,7 +93,7 @@ def extracts_from_raw(spark: SparkSession, root: str, start, end) -> Extracts:
     t = Tables(spark, root)
     start, end = as_date(start), as_date(end)
     rules = X.clean_rule_lists(t.url_lists)
-    long = X.click_extracts_long(scan_range(t.click_log, start, end), rules).checkpoint()
+    long = X.click_extracts_long(scan_range(t.click_log, start, end), rules).transform(checkpointed)
     cats, pay, hist = split_click_extracts(long)
     return Extracts(
         demography=X.demography_snapshot(scan_range(t.demography, start, end)),

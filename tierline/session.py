@@ -104,3 +104,9 @@ def local_fs_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder, making sure the folder is set."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
