@@ -17,6 +17,7 @@ stages already recorded as finished and continues with the first missing one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from tierline.session import checkpointed, dataset_path
 from tierline.sources.sinks import days_in, done_stages, mark_done, write_csv, write_table
 from tierline.sources.tables import Tables, as_date, scan_range
 
+LOG = logging.getLogger("tierline")
+
 PREDICTION_SCHEMA = T.StructType([T.StructField("browser_id", T.StringType()),
                                   T.StructField("income", T.IntegerType())])
 
@@ -78,8 +81,14 @@ def score_and_predict(spark: SparkSession, root: str, base: str, as_of, days: in
     write_table(score_extracts(ex, as_of, catalog, region_dim, card), scores_path)
     scores = spark.read.parquet(scores_path)
     preds = resolve_identities(scores, Tables(spark, root).browser_map)
-    write_csv(preds.select("browser_id", "income"),
-              f"{base}/predictions/as_of={as_of.isoformat()}")
+    pred_path = f"{base}/predictions/as_of={as_of.isoformat()}"
+    write_csv(preds.select("browser_id", "income"), pred_path)
+    # Run log: rows and users per stage, read back from what was written.
+    s = scores.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_key").alias("users"),
+                   F.count_if(F.col("total_score") > 0).alias("scored_positive")).collect()[0]
+    p = read_predictions(spark, base, as_of).count()
+    LOG.info("as_of=%s scores rows=%d users=%d positive=%d predictions=%d unmapped=%d",
+             as_of, s["rows"], s["users"], s["scored_positive"], p, s["rows"] - p)
 
 
 def _campaign_frame(spark: SparkSession, campaigns) -> DataFrame:
