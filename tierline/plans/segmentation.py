@@ -22,9 +22,22 @@ from tierline.sources.tables import Tables, as_date
 
 
 def segment_users(spark: SparkSession, root: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
-                  card: Scorecard = Scorecard()) -> DataFrame:
-    """Flagship scoring: one row per user with all scores, total and income tier 0-3."""
-    return score_window(spark, root, end, days, card)
+                  card: Scorecard = Scorecard(), store: str | None = None) -> DataFrame:
+    """Flagship scoring: one row per user with all scores, total and income tier 0-3.
+
+    The window's extracts come from the raw logs, or from an extract folder
+    written by the collection jobs (``store``; days never collected are
+    skipped).  The daily job (``plans.daily.daily_run``) runs the same scoring
+    on stored extracts and writes the score table and predictions.
+    """
+    if store is None:
+        return score_window(spark, root, end, days, card)
+    from tierline.plans.inputs import extracts_from_store, window_start
+    from tierline.plans.scoring import lookups, score_extracts
+    end = as_date(end)
+    ex = extracts_from_store(spark, store, window_start(end, days), end)
+    catalog, region_dim = lookups(spark, root, card)
+    return score_extracts(ex, end, catalog, region_dim, card)
 
 
 SEGMENT_USERS_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + "\n"
