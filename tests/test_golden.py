@@ -279,3 +279,16 @@ def test_apply_scorecard(spark):
     rows = apply_scorecard(df, rules).collect()
     assert [(r.age_score, r.ram_score, r.cpu_score, r.twice_score) for r in rows] == [
         (4.5, 2.5, 5.0, 4.0), (0.0, None, None, 0.0)]
+
+
+def test_missing_csv_extract_is_empty(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tierline.sources.sinks import read_csv_extract, write_csv
+    schema = T.StructType([T.StructField("browser_id", T.StringType()),
+                           T.StructField("income", T.IntegerType())])
+    assert read_csv_extract(spark, str(tmp_path / "never_written"), schema).count() == 0
+    df = spark.createDataFrame([("a", 1), ("", 0), (None, 3)], schema)
+    write_csv(df, str(tmp_path / "p"), shards=2)
+    back = read_csv_extract(spark, str(tmp_path / "p"), schema)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)

@@ -87,8 +87,11 @@ def exact_cuts_by_rank(df: DataFrame, value: str, fractions, buckets: int = 256,
         picks.append((i, h, lo, hi))
     rows = ranked
     for i, h, lo, hi in picks:
-        rows = rows.withColumn(f"_lo{i}", F.when((F.col("cum") - F.col("c") <= lo) & (lo < F.col("cum")), F.col("v")))
-        rows = rows.withColumn(f"_hi{i}", F.when((F.col("cum") - F.col("c") <= hi) & (hi < F.col("cum")), F.col("v")))
+        first_rank = F.col("cum") - F.col("c")
+        rows = rows.withColumn(
+            f"_lo{i}", F.when((first_rank <= lo) & (lo < F.col("cum")), F.col("v")))
+        rows = rows.withColumn(
+            f"_hi{i}", F.when((first_rank <= hi) & (hi < F.col("cum")), F.col("v")))
         rows = rows.withColumn(f"_h{i}", h)
     aggs = [F.max("total").alias(n_col)]
     for i, *_ in picks:

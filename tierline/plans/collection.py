@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.config import CATEGORIES, DEFAULT_DAYS, DEFAULT_END
+from tierline.config import DEFAULT_DAYS, DEFAULT_END
 from tierline.operators import extracts as X
 from tierline.operators.dims import bounded_broadcast
 from tierline.plans import duckdb_sql as Q

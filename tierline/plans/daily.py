@@ -32,7 +32,8 @@ from tierline.plans.collection import collect_extracts
 from tierline.plans.inputs import extracts_from_store, window_start
 from tierline.plans.scoring import lookups, resolve_identities, score_extracts
 from tierline.session import checkpointed, dataset_path
-from tierline.sources.sinks import days_in, done_stages, mark_done, write_csv, write_table
+from tierline.sources.sinks import (days_in, done_stages, mark_done, read_csv_extract, write_csv,
+                                    write_table)
 from tierline.sources.tables import Tables, as_date, scan_range
 
 LOG = logging.getLogger("tierline")
@@ -68,7 +69,7 @@ def ensure_extracts(spark: SparkSession, root: str, base: str, days: list[dt.dat
 
 def read_predictions(spark: SparkSession, base: str, as_of) -> DataFrame:
     path = f"{base}/predictions/as_of={as_date(as_of).isoformat()}"
-    return spark.read.schema(PREDICTION_SCHEMA).option("header", "true").csv(path)
+    return read_csv_extract(spark, path, PREDICTION_SCHEMA)
 
 
 def score_and_predict(spark: SparkSession, root: str, base: str, as_of, days: int,

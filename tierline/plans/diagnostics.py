@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.config import DEFAULT_DAYS, DEFAULT_END, RANGE_DAYS, Scorecard
+from tierline.config import DEFAULT_DAYS, DEFAULT_END, Scorecard
 from tierline.functions.stats import chi2_survival
 from tierline.operators import extracts as X
 from tierline.operators import locations as L
@@ -148,15 +148,24 @@ SELECT k.cohort, l.score_limit, count(c.total_score) AS base,
 FROM k CROSS JOIN l LEFT JOIN c ON c.cohort = k.cohort GROUP BY k.cohort, l.score_limit"""
 
 
+def cohort_predicates() -> dict:
+    """Named cohorts of the score table (a user can be in several)."""
+    t = F.col("total_score")
+    return {"zero": t == 0, "below_5": (t > 0) & (t < 5), "from_5": t >= 5, "above_20": t > 20,
+            "smartphone": F.col("device_score").isin(*SMARTPHONE_DEVICE_SCORES),
+            "traveller": F.col("travel_score") > 0}
+
+
+def select_cohort(scores: DataFrame, name: str) -> DataFrame:
+    """Rows of the score table in one named cohort."""
+    return scores.where(cohort_predicates()[name])
+
+
 def cohort_tier_counts(spark: SparkSession, root: str, end=DEFAULT_END,
                        days: int = DEFAULT_DAYS, card: Scorecard = Scorecard()) -> DataFrame:
     """Income tier counts inside score-band, smartphone and traveller cohorts."""
     scores = score_window(spark, root, end, days, card)
-    t = F.col("total_score")
-    cohorts = [("zero", t == 0), ("below_5", (t > 0) & (t < 5)), ("from_5", t >= 5),
-               ("above_20", t > 20),
-               ("smartphone", F.col("device_score").isin(*SMARTPHONE_DEVICE_SCORES)),
-               ("traveller", F.col("travel_score") > 0)]
+    cohorts = list(cohort_predicates().items())
     tagged = scores.select("income", F.explode(F.array_compact(F.array(*[
         F.when(cond, F.lit(name)) for name, cond in cohorts]))).alias("cohort"))
     counts = tagged.groupBy("cohort", "income").agg(F.count(F.lit(1)).alias("users"))

@@ -102,12 +102,16 @@ def user_addresses(spark: SparkSession, root: str, how: str = "hierarchy") -> Da
     return pts.join(coder(distinct, areas), ["lat", "lon"])
 
 
-def geocode_user_places(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each user's sorted distinct addresses and provinces; also written as CSV files."""
+def geocode_user_places(spark: SparkSession, root: str, out: str | None = None,
+                        shards: int | None = None) -> DataFrame:
+    """Each user's sorted distinct addresses and provinces; also written as CSV files.
+
+    The lists are written as JSON text, in ``shards`` files when given.
+    """
     places = G.user_places(user_addresses(spark, root).select("user_key", "address"))
     out = out or dataset_path(spark, root, "user_places")
     write_csv(places.select("user_key", F.to_json("addresses").alias("addresses"),
-                            F.to_json("provinces").alias("provinces")), out)
+                            F.to_json("provinces").alias("provinces")), out, shards=shards)
     return places
 
 

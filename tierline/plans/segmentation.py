@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.config import DEFAULT_DAYS, DEFAULT_END, FIXED_CUTS, TIER_FRACTIONS, Scorecard
+from tierline.config import DEFAULT_DAYS, DEFAULT_END, FIXED_CUTS, Scorecard
 from tierline.functions.scoring import tier_ties_up
 from tierline.operators import tiers as TI
 from tierline.operators.percentiles import approx_cuts

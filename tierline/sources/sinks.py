@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 from tierline.sources.tables import as_date
 
+# Null marker of CSV outputs (keeps nulls apart from empty strings).
+CSV_NULL = "\\N"
+
 RUNS_SCHEMA = T.StructType([
     T.StructField("job", T.StringType()),
     T.StructField("stage", T.StringType()),
@@ -74,9 +77,16 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet", **option
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, compression: str = "gzip",
-              sep: str = ",") -> None:
-    """Gzip CSV with an explicit header, for interchange with other tools."""
+              sep: str = ",", shards: int | None = None) -> None:
+    """Gzip CSV with an explicit header, for interchange with other tools.
+
+    Nulls are written as ``\\N`` so that empty strings survive a round trip.
+    ``shards`` fixes the number of files (a round-robin repartition).
+    """
+    if shards:
+        df = df.repartition(shards)
     (df.write.mode("overwrite").option("header", str(header).lower())
+     .option("nullValue", CSV_NULL)
      .option("compression", compression).option("sep", sep).csv(path))
 
 
@@ -95,3 +105,20 @@ def done_stages(spark: SparkSession, runs_path: str, job: str) -> set[tuple[str,
     rows = (spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
             .where(F.col("job") == job).select("stage", "day").distinct().collect())
     return {(r["stage"], r["day"]) for r in rows}
+
+
+def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType,
+                     header: bool = True, sep: str = ",") -> DataFrame:
+    """Read a CSV extract (gzip or plain) with an explicit schema.
+
+    A path that does not exist gives an empty frame with the schema (a day
+    that was never collected); any other read error is raised.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        return (spark.read.schema(schema).option("header", str(header).lower())
+                .option("nullValue", CSV_NULL).option("sep", sep).csv(path))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
