@@ -109,7 +109,7 @@ def geocode_user_places(spark: SparkSession, root: str, out: str | None = None,
     The lists are written as JSON text, in ``shards`` files when given.
     """
     places = G.user_places(user_addresses(spark, root).select("user_key", "address"))
-    out = out or dataset_path(spark, root, "user_places")
+    out = f"{out.rstrip('/')}/user_places" if out else dataset_path(spark, root, "user_places")
     write_csv(places.select("user_key", F.to_json("addresses").alias("addresses"),
                             F.to_json("provinces").alias("provinces")), out, shards=shards)
     return places
@@ -139,14 +139,15 @@ def geocode_review_sample(spark: SparkSession, root: str, out: str | None = None
     sample = addr.groupBy("user_key", "address").agg(
         F.min(F.struct("lat", "lon")).alias("p")).select(
         "user_key", "address", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"))
-    write_csv(sample, out or dataset_path(spark, root, "geocode_review"))
+    write_csv(sample, f"{out.rstrip('/')}/geocode_review" if out
+              else dataset_path(spark, root, "geocode_review"))
     return sample
 
 
 def build_geocode_cache(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Address cache of every distinct rounded point that is not abroad, written by key."""
     cache = cache_from_points(Tables(spark, root).geo_points, Tables(spark, root).admin_areas)
-    path = out or dataset_path(spark, root, "geocode_cache")
+    path = f"{out.rstrip('/')}/geocode_cache" if out else dataset_path(spark, root, "geocode_cache")
     write_table(cache.repartition("lat", "lon").sortWithinPartitions("lat", "lon"), path)
     return spark.read.parquet(path).transform(checkpointed)
 
@@ -191,7 +192,8 @@ def rank_users_geocoded(spark: SparkSession, root: str, end=DEFAULT_END, days: i
     for c in cols:
         total = total + F.col(c)
     result = merged.withColumn("total_score", F.round(total, 6))
-    path = out or dataset_path(spark, root, "geocoded_scores")
+    path = (f"{out.rstrip('/')}/geocoded_scores" if out
+            else dataset_path(spark, root, "geocoded_scores"))
     write_table(result, path)
     return spark.read.parquet(path).transform(checkpointed)
 
