@@ -24,6 +24,8 @@ from tierline.operators import tiers as TI
 from tierline.operators.percentiles import approx_cuts, exact_cuts, exact_cuts_by_rank
 from tierline.plans import duckdb_sql as Q
 from tierline.plans.inputs import extracts_from_raw, window_start
+from tierline.session import checkpointed, dataset_path
+from tierline.sources.sinks import write_table
 from tierline.sources.tables import Tables, as_date, read_lookback, scan_day
 
 _W13 = (window_start(DEFAULT_END, DEFAULT_DAYS), DEFAULT_END)
@@ -335,8 +337,12 @@ def _pivot_activity(activity: DataFrame, scores: dict | None = None) -> DataFram
 
 
 def score_range(spark: SparkSession, root: str, end=DEFAULT_END, days: int = RANGE_DAYS,
-                card: Scorecard = Scorecard()) -> DataFrame:
-    """Older range scoring: demography, device, location and activity scores, no tiers."""
+                card: Scorecard = Scorecard(), out: str | None = None) -> DataFrame:
+    """Older range scoring: demography, device, location and activity scores, no tiers.
+
+    The score table is written to ``<out>/range_scores/as_of=<end>`` (by
+    default under the shared folder) and returned as written.
+    """
     end = as_date(end)
     ex = extracts_from_raw(spark, root, window_start(end, days), end)
     t = Tables(spark, root)
@@ -347,8 +353,12 @@ def score_range(spark: SparkSession, root: str, end=DEFAULT_END, days: int = RAN
     act = _pivot_activity(FE.category_activity(ex.category_visits))
     cols = ("gender_score", "age_score", "device_score", "address_score", "travel_score") + tuple(
         f"{c}_score" for c in CATEGORIES)
-    return TI.merge_features([demo, dev, loc.select("user_key", "address_score", "travel_score"),
-                              act], columns=cols, flags=())
+    scores = TI.merge_features([demo, dev, loc.select("user_key", "address_score", "travel_score"),
+                                act], columns=cols, flags=())
+    base = out.rstrip("/") if out else dataset_path(spark, root)
+    path = f"{base}/range_scores/as_of={end.isoformat()}"
+    write_table(scores, path)
+    return checkpointed(spark.read.parquet(path))
 
 
 SCORE_RANGE_SQL = _with(_W14, f""", {_ACTIVITY_CTE},

@@ -61,8 +61,12 @@ def write_date_partitions(df: DataFrame, path: str, start, end,
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).format(file_format).options(**options).save(path))
     if present is None:
-        # The set of days present is bounded by the length of the range.
-        present = {r[0] for r in df.select(partition_col).distinct().collect()}
+        # Days present, read from what was just written (not by recomputing
+        # ``df``); the set is bounded by the length of the range.
+        written = spark.read.format(file_format).options(**options).load(path)
+        present = {r[0] for r in written.where(
+            (F.col(partition_col) >= F.lit(start)) & (F.col(partition_col) <= F.lit(end)))
+            .select(partition_col).distinct().collect()}
     empty = spark.createDataFrame([], T.StructType(
         [f for f in df.schema.fields if f.name != partition_col]))
     for day in days_in(start, end):
