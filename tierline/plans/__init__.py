@@ -1,0 +1 @@
+"""Runnable jobs and reports, each ``(spark, root, **params) -> DataFrame``."""

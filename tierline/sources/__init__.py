@@ -1,0 +1 @@
+"""Readers for the raw tables and writers for extracts, scores and audiences."""

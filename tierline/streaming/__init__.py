@@ -1,0 +1 @@
+"""Structured Streaming versions of the collection, tiering and geocoding jobs."""
