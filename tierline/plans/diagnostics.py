@@ -21,7 +21,7 @@ from tierline.functions.stats import chi2_survival
 from tierline.operators import extracts as X
 from tierline.operators import locations as L
 from tierline.plans import duckdb_sql as Q
-from tierline.plans.scoring import resolve_identities, score_window
+from tierline.plans.scoring import resolve_identities, score_window, score_windows
 from tierline.plans.segmentation import tier_distribution_of
 from tierline.sources.tables import Tables, read_lookback
 
@@ -234,10 +234,11 @@ def tier_migration(spark: SparkSession, root: str, first="2026-03-21", second=DE
     The two runs are merged with one union and aggregation on the user key
     instead of a full outer join.
     """
-    a = score_window(spark, root, first, days, card).select(
+    first_scores, second_scores = score_windows(spark, root, [(first, days), (second, days)], card)
+    a = first_scores.select(
         "user_key", F.col("income").alias("from_income"),
         F.lit(None).cast("int").alias("to_income"))
-    b = score_window(spark, root, second, days, card).select(
+    b = second_scores.select(
         "user_key", F.lit(None).cast("int").alias("from_income"),
         F.col("income").alias("to_income"))
     per_user = a.unionByName(b).groupBy("user_key").agg(
@@ -255,8 +256,9 @@ FROM a FULL OUTER JOIN b USING (user_key) GROUP BY ALL""")
 
 def _period_counts(spark, root, end, periods, card) -> DataFrame:
     parts = []
-    for name, days in periods:
-        dist = tier_distribution_of(score_window(spark, root, end, days, card))
+    scored = score_windows(spark, root, [(end, days) for _, days in periods], card)
+    for (name, days), scores in zip(periods, scored):
+        dist = tier_distribution_of(scores)
         parts.append(dist.select(F.lit(name).alias("period_name"), "income", "users", "share",
                                  "cum_share"))
     out = parts[0]

@@ -100,3 +100,24 @@ def resolve_identities(scores: DataFrame, browser_map: DataFrame) -> DataFrame:
                              F.substring_index("value", "|", 1).alias("browser_id"))
     return scores.select("user_key", "income").join(ids, "user_key").select(
         "user_key", "browser_id", "income")
+
+
+def score_windows(spark: SparkSession, root: str, windows, card: Scorecard = Scorecard(),
+                  keep_eligible: bool = False) -> list[DataFrame]:
+    """Score tables for several ``(end, days)`` windows from one extract computation.
+
+    Daily extracts are additive and carry their day, so the extracts of the
+    union of the windows are computed once and each window selects its days.
+    """
+    from tierline.sources.tables import scan_range
+    windows = [(as_date(e), d) for e, d in windows]
+    ex = extracts_from_raw(spark, root, min(window_start(e, d) for e, d in windows),
+                           max(e for e, _ in windows))
+    catalog, region_dim = lookups(spark, root, card)
+    out = []
+    for end, days in windows:
+        start = window_start(end, days)
+        sub = Extracts(**{k: scan_range(getattr(ex, k), start, end) for k in (
+            "demography", "hardware", "location", "category_visits", "payment", "histogram")})
+        out.append(score_extracts(sub, end, catalog, region_dim, card, keep_eligible))
+    return out
