@@ -141,11 +141,32 @@ def test_stream_extracts_equal_batch_with_late_rows_and_restart(spark, tmp_path)
     assert (tmp_path / "stream" / "extracts" / "histogram").exists()
 
 
-def test_stream_income_tiers_equal_batch(spark, tmp_path):
+def _mtimes(folder):
+    import os
+    out = {}
+    for dirpath, _, names in os.walk(folder):
+        for n in names:
+            out[os.path.join(dirpath, n)] = os.path.getmtime(os.path.join(dirpath, n))
+    return out
+
+
+def test_stream_income_tiers_equal_batch_and_keep_finished_days(spark, tmp_path):
     root = data_dir("sf0.001")
-    got = stream_jobs.stream_income_tiers(spark, root, out=str(tmp_path / "tiers"))
+    out = tmp_path / "tiers"
+    got = stream_jobs.stream_income_tiers(spark, root, out=str(out))
     want = segmentation.segment_users(spark, root).select("user_key", "total_score", "income")
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
+    scored = sorted(p.name for p in (out / "scores").iterdir())
+    assert scored and scored[-1] == "as_of=2026-03-25"
+    day = segmentation.segment_users(spark, root, end="2026-03-20").select(
+        "user_key", "total_score", "income")
+    written = spark.read.parquet(str(out / "scores" / "as_of=2026-03-20")).select(
+        "user_key", "total_score", "income")
+    assert sorted(spark_rows(written)) == sorted(spark_rows(day))
+    before = _mtimes(out / "scores")
+    again = stream_jobs.stream_income_tiers(spark, root, out=str(out))
+    assert sorted(spark_rows(again)) == sorted(spark_rows(want))
+    assert _mtimes(out / "scores") == before
 
 
 def test_stream_geocode_cache_rerun_adds_nothing(spark, tmp_path):

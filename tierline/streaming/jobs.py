@@ -67,28 +67,37 @@ def stream_income_tiers(spark: SparkSession, root: str, days: int = DEFAULT_DAYS
                         lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Income tiers refreshed from the four log streams.
 
-    After ingesting, the newest complete day (newest event date minus the
-    lateness) is scored once and its predictions written; the returned rows
-    score the newest day present over all rows received so far.
+    After ingesting, every completed day (newest event date minus the
+    lateness) whose look-back window lies within the received days and that
+    was not scored before gets its cuts recomputed, its score table and
+    predictions written, and is recorded, so a restart never rescores it.
+    The returned rows score the newest day present over all rows received.
     """
     base = _base(spark, root, "income_tiers", out)
     store = ingest(spark, root, base, LOG_STREAMS, sources)
-    newest = store.newest_day("click_log")
-    if newest is None:
+    span = store.click_long().agg(F.min("event_date").alias("lo"),
+                                  F.max("event_date").alias("hi")).collect()[0]
+    if span["hi"] is None:
         return spark.createDataFrame([], "user_key BIGINT, total_score DOUBLE, income INT")
+    oldest, newest = span["lo"], span["hi"]
     ex = store.extracts()
     catalog, region_dim = lookups(spark, root, card)
     browser_map = Tables(spark, root).browser_map
     runs = f"{base}/_runs"
+    done = {d for s_, d in done_stages(spark, runs, "stream_income_tiers") if s_ == "scored"}
     complete = newest - dt.timedelta(days=lateness_days + 1)
-    if ("scored", complete) not in done_stages(spark, runs, "stream_income_tiers"):
-        scores = score_extracts(_window(ex, complete, days), complete, catalog, region_dim, card)
-        path = f"{base}/scores/as_of={complete.isoformat()}"
-        write_table(scores, path)
-        preds = resolve_identities(spark.read.parquet(path), browser_map)
-        write_csv(preds.select("browser_id", "income"),
-                  f"{base}/predictions/as_of={complete.isoformat()}")
-        mark_done(spark, runs, "stream_income_tiers", "scored", complete)
+    first = oldest + dt.timedelta(days=days - 1)
+    day = first
+    while day <= complete:
+        if day not in done:
+            path = f"{base}/scores/as_of={day.isoformat()}"
+            write_table(score_extracts(_window(ex, day, days), day, catalog, region_dim, card),
+                        path)
+            preds = resolve_identities(spark.read.parquet(path), browser_map)
+            write_csv(preds.select("browser_id", "income"),
+                      f"{base}/predictions/as_of={day.isoformat()}")
+            mark_done(spark, runs, "stream_income_tiers", "scored", day)
+        day += dt.timedelta(days=1)
     latest = score_extracts(_window(ex, newest, days), newest, catalog, region_dim, card)
     return latest.select("user_key", "total_score", "income")
 
