@@ -292,3 +292,15 @@ def test_missing_csv_extract_is_empty(spark, tmp_path):
     write_csv(df, str(tmp_path / "p"), shards=2)
     back = read_csv_extract(spark, str(tmp_path / "p"), schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_rank_percentiles_edge_cases(spark):
+    empty = spark.createDataFrame([], "v DOUBLE")
+    row = exact_cuts_by_rank(empty, "v", [0.7]).collect()[0]
+    assert row["n"] == 0 and row["cut1"] is None
+    one = spark.createDataFrame([(0.25,), (None,)], "v DOUBLE")
+    row = exact_cuts_by_rank(one, "v", [0.0, 0.7, 1.0]).collect()[0]
+    assert (row["n"], row["cut1"], row["cut2"], row["cut3"]) == (1, 0.25, 0.25, 0.25)
+    same = spark.createDataFrame([(0.5,)] * 50, "v DOUBLE")
+    row = exact_cuts_by_rank(same, "v", [0.35, 0.92], buckets=8).collect()[0]
+    assert (row["n"], row["cut1"], row["cut2"]) == (50, 0.5, 0.5)
