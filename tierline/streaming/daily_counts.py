@@ -124,9 +124,12 @@ class PartialStore:
         return paths.select("user_key", "event_date", location.alias("location"),
                             F.substring(location.cast("string"), 2, 3).alias("province"))
 
-    def extracts(self):
+    def extracts(self, checkpoint: bool = False):
+        """Current extracts; ``checkpoint`` sums the click partials once for many readers."""
         from tierline.plans.inputs import Extracts, split_click_extracts
-        cats, pay, hist = split_click_extracts(self.click_long())
+        from tierline.session import checkpointed
+        long = self.click_long()
+        cats, pay, hist = split_click_extracts(checkpointed(long) if checkpoint else long)
         return Extracts(demography=self.demography(), hardware=self.hardware(),
                         location=self.location(), category_visits=cats, payment=pay,
                         histogram=hist)
@@ -164,8 +167,10 @@ def finalize_complete_days(store: PartialStore, extracts_dir: str,
                            lateness_days: int = LATENESS_DAYS,
                            names=CLICK_EXTRACTS) -> list[dt.date]:
     """Write the click extracts of days that can no longer receive rows, once each."""
+    from tierline.session import checkpointed
     spark = store.spark
-    long = store.click_long()
+    # Summed once and checkpointed: eight extract writes read it.
+    long = checkpointed(store.click_long())
     # One small aggregate: which (extract, day) pairs exist.
     pairs = long.groupBy("extract_name", "event_date").count().collect()
     if not pairs:

@@ -80,7 +80,7 @@ def stream_income_tiers(spark: SparkSession, root: str, days: int = DEFAULT_DAYS
     if span["hi"] is None:
         return spark.createDataFrame([], "user_key BIGINT, total_score DOUBLE, income INT")
     oldest, newest = span["lo"], span["hi"]
-    ex = store.extracts()
+    ex = store.extracts(checkpoint=True)
     catalog, region_dim = lookups(spark, root, card)
     browser_map = Tables(spark, root).browser_map
     runs = f"{base}/_runs"
