@@ -55,26 +55,26 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A
-    local session without one gets a fresh temporary folder; a cluster session
-    without one is a configuration error.
+    It is the value of ``spark.checkpoint.dir`` itself, the same in every
+    session, so that a later run finds what an earlier one wrote.  (Spark's own
+    checkpoints go to a folder of each session below it.)  A local session
+    without the setting gets a fresh temporary folder; a cluster session without
+    it is a configuration error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = sc.getConf().get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-            current = sc.getCheckpointDir() or current
-    if current:
-        return current.rstrip("/")
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(named)
+        return named.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(HDFS, S3, ...) so checkpoints and outputs survive executor loss")
-    local = tempfile.mkdtemp(prefix="tierline-")
-    sc.setCheckpointDir(local)
-    return (sc.getCheckpointDir() or local).rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
