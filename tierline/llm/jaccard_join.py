@@ -163,7 +163,7 @@ def _compare(threshold: float):
             root = new
         some = np.flatnonzero(links)
         return pd.DataFrame({"node": group["node"].to_numpy()[some], "root": group["node"].to_numpy()[root[some]],
-                             "links": links[some]})
+                             "links": links[some], "blocks": group["blocks"].iloc[0]})
     return compare
 
 
@@ -186,7 +186,7 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
              .withColumn("node", _node(F.col("doc_id"), F.col("content"))))
     groups = candidate_groups(texts, matched_depth(threshold, recall))
     sizes = groups.groupBy("component").agg((F.count("*") + 1).alias("size"))  # a component's own node has no row
-    members = (join_facts(groups, sizes.withColumn("n", F.col("size")), "component", "n")
+    members = (groups.join(sizes, "component")
                .unionByName(sizes.withColumn("node", F.col("component")))
                .join(texts.select("node", "content", "copies"), "node"))
     # one text of each content; those with candidates go to all blocks that they are compared with
@@ -196,10 +196,13 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
         .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "blocks",
                 (F.col("own") > F.col("other")).alias("second"), "node", "copies", "text")
-        .groupBy("component", "i", "j").applyInPandas(_compare(threshold), "node binary, root binary, links long"))
-    classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        .groupBy("component", "i", "j", "blocks")
+        .applyInPandas(_compare(threshold), "node binary, root binary, links long, blocks int"))
+    # a group that fits into one block is settled; blocks of the others have to be put together
+    classes = (links.where("blocks = 1 and node != root").select("node", F.col("root").alias("component"))
+               .unionByName(components(links.where("blocks > 1").select(F.col("node").alias("a"), F.col("root").alias("b")))))
     facts = (texts.select("content", "node", "copies")
              .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
              .join(classes, "node", "left")
