@@ -133,3 +133,64 @@ def test_backfill_dates_are_independent_and_restartable(spark, tmp_path):
         F.lit(dt.date(2026, 3, 26)).alias("as_of"), "user_key", "total_score", "income")
     assert sorted(spark_rows(direct)) == sorted(
         r for r in spark_rows(two) if r[0] == dt.date(2026, 3, 26))
+
+
+def test_resume_rebuilds_lost_predictions_and_ignores_other_settings(spark, tmp_path):
+    root, out = data_dir(SMALL), str(tmp_path)
+    first = sorted(spark_rows(daily.daily_run(spark, root, out=out, days=2)))
+    scored = next(d for d in os.listdir(out) if d.startswith("settings-"))
+    # predictions whose write never ended: what a stopped run leaves behind
+    os.remove(os.path.join(out, scored, "predictions", "as_of=2026-03-28", "_SUCCESS"))
+    assert sorted(spark_rows(daily.daily_run(spark, root, out=out, days=2, resume=True))) == first
+    more = daily.backfill_segments(spark, root, first="2026-03-28", days=2, out=out).count()
+    fewer = daily.backfill_segments(spark, root, first="2026-03-28", days=1, out=out).count()
+    assert fewer < more
+
+
+def test_unfinished_predictions_are_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        daily.read_predictions(spark, str(tmp_path), "2026-03-28")
+
+
+def test_range_write_clears_days_that_became_empty(spark, tmp_path):
+    from tierline.sources.sinks import write_date_partitions
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, dt.date(2026, 3, 1)), (2, dt.date(2026, 3, 2))], "user_key long, event_date date")
+    write_date_partitions(rows, path, "2026-03-01", "2026-03-02")
+    write_date_partitions(rows.where("user_key = 1"), path, "2026-03-01", "2026-03-02")
+    assert [r["user_key"] for r in spark.read.parquet(path).collect()] == [1]
+    write_date_partitions(rows.limit(0), str(tmp_path / "none"), "2026-03-01", "2026-03-02")
+    assert spark.read.parquet(str(tmp_path / "none")).count() == 0
+
+
+def test_missing_input_column_fails(spark, tmp_path):
+    from tierline.sources.tables import require_columns
+    spark.createDataFrame([("u",)], "user_id string").write.parquet(str(tmp_path / "click_log.parquet"))
+    with pytest.raises(ValueError, match="request"):
+        require_columns(spark, str(tmp_path), ["click_log"])
+
+
+def test_campaign_files_hold_ids_as_they_are(spark, tmp_path):
+    preds = spark.createDataFrame([("", 0), ("a b", 0)], "browser_id string, income int")
+    live, gone = (Campaign(name=n, target=0, category_id=7, end_date=d)
+                  for n, d in (("Live", dt.date(2026, 4, 1)), ("Old", dt.date(2026, 3, 20))))
+    daily.write_campaigns(spark, preds, [live, gone], "2026-03-20", str(tmp_path))
+    daily.write_campaigns(spark, preds, [live, gone], "2026-03-28", str(tmp_path))
+    lines = [r["value"] for r in spark.read.text(str(tmp_path / "audiences" / "Live")).collect()]
+    assert sorted(lines) == [" 7", "a b 7"]
+    assert not (tmp_path / "audiences" / "Old").exists() and not (tmp_path / "manifests" / "Old").exists()
+
+
+def test_payment_patterns_are_literal_but_for_wildcards(spark):
+    from tierline.operators.extracts import payment_match
+    urls = ["x.test/pay?ok=1", "x.test/payok=1", "a.b", "axb", None, "back\\slash"]
+    df = spark.createDataFrame([(u, None) for u in urls], "request string, redirect string")
+    many = [f"%never{i}%" for i in range(12_000)]
+    found = df.where(payment_match(["%pay?ok%", "a.b", "back\\%", *many])).collect()
+    assert [r["request"] for r in found] == ["x.test/pay?ok=1", "a.b", "back\\slash"]
+
+
+def test_chi_square_with_an_empty_period(spark):
+    from tierline.plans.diagnostics import chi_square_of
+    cells = spark.createDataFrame([("a", 0, 5.0), ("a", 1, 5.0), ("b", 0, 0.0), ("b", 1, 0.0)], "p string, t int, o double")
+    assert chi_square_of(cells, "p", "t", "o", 2, 2).first()["statistic"] == 0.0

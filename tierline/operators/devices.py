@@ -17,7 +17,6 @@ from tierline.config import (CPU_SCORED_OS, DEVICE_OS_SCORES, HARDWARE_CLASS_SCO
                              SCREEN_SCORE_ELSE)
 from tierline.functions.scoring import (box_bands, first_matching_pattern, lookup,
                                         upper_bound_bands)
-from tierline.operators.dims import bounded_broadcast
 
 
 def cpu_family_score(cpu, families=INTEL_FAMILY_SCORES):
@@ -40,7 +39,7 @@ def device_catalog(model_classes: DataFrame, class_scores=HARDWARE_CLASS_SCORES)
 def score_devices(devices: DataFrame, catalog: DataFrame,
                   os_scores=DEVICE_OS_SCORES, cpu_os=CPU_SCORED_OS) -> DataFrame:
     """Per device row: phones and Macs by OS; Windows/Linux by CPU, else class; else 0."""
-    cat = bounded_broadcast(catalog.select(F.col("model").alias("_model"), "class_score"))
+    cat = (catalog.select(F.col("model").alias("_model"), "class_score"))
     joined = devices.join(cat, devices["hw_class"] == cat["_model"], "left")
     by_hw = F.coalesce(cpu_family_score(F.col("cpu")), F.col("class_score"), F.lit(0.0))
     score = (F.when(F.col("os_name").isin(*os_scores.keys()), lookup(F.col("os_name"), os_scores))
@@ -73,7 +72,7 @@ def hardware_band_scores(devices: DataFrame) -> DataFrame:
 
 def estimate_device_price(devices: DataFrame, cpu_prices: DataFrame) -> DataFrame:
     """CPU list price + RAM band price + screen band price; null when any is unknown."""
-    prices = bounded_broadcast(cpu_prices.where(F.col("price_vnd").isNotNull())
+    prices = (cpu_prices.where(F.col("price_vnd").isNotNull())
                                .groupBy("cpu_model").agg(F.max("price_vnd").alias("cpu_price")))
     joined = devices.join(prices, devices["cpu"] == prices["cpu_model"], "left")
     ram = upper_bound_bands(F.col("sys_ram_mb"), RAM_PRICE_BANDS, RAM_PRICE_ELSE)

@@ -17,10 +17,6 @@ from tierline.config import (BLOCKED_HOSTS_LIST, CATEGORIES, PAYMENT_PATTERNS_LI
 from tierline.functions.ids import user_key
 from tierline.functions.timeutil import utc_hour
 from tierline.functions.urls import host, host_without_www, registered_domain
-from tierline.operators.dims import bounded_broadcast, bounded_collect
-
-# Upper bound on LIKE patterns compiled into one predicate.
-MAX_PAYMENT_PATTERNS = 10_000
 
 
 # ---------------------------------------------------------------- rule lists
@@ -69,7 +65,7 @@ def demography_snapshot(demography: DataFrame) -> DataFrame:
 
 def decode_hardware(metrics: DataFrame, hw_codes: DataFrame) -> DataFrame:
     """Replace model, CPU and screen codes by their dictionary labels (null if unknown)."""
-    codes = bounded_broadcast(hw_codes.select("kind", "code", "label", "width", "height"))
+    codes = (hw_codes.select("kind", "code", "label", "width", "height"))
     models = codes.where(F.col("kind") == "model").select(
         F.col("code").alias("m_code"), F.col("label").alias("model_label"))
     cpus = codes.where(F.col("kind") == "cpu").select(
@@ -113,37 +109,41 @@ def user_regions(region_log: DataFrame) -> DataFrame:
 def daily_category_visits(clicks: DataFrame, domains: DataFrame) -> DataFrame:
     """Requests per user, day and category, matched exactly on the registered domain."""
     enriched = enrich_domains(pseudonymize(clicks)).where(F.col("domain").isNotNull())
-    dims = bounded_broadcast(domains.select("category", "domain").distinct())
+    dims = (domains.select("category", "domain").distinct())
     return (enriched.select("user_key", "event_date", "domain")
             .join(dims, "domain")
             .groupBy("user_key", "event_date", "category").agg(F.count(F.lit(1)).alias("count")))
 
 
-def _like_escape(pattern: str) -> str:
-    # Spark's LIKE treats a backslash as an escape; double it so every
-    # character except % and _ is literal.
-    return pattern.replace("\\", "\\\\")
+def like_regex(patterns: list[str]) -> str:
+    """One regular expression for strings that are LIKE any of the patterns."""
+    def part(pattern: str) -> str:
+        return "".join({"%": ".*", "_": "."}.get(c) or (c if c.isalnum() else "\\" + c if c.isascii() else c)
+                       for c in pattern)
+    return rf"(?s)\A(?:{'|'.join(map(part, patterns))})\z"
 
 
 def payment_match(patterns: list[str]):
     """Predicate: request or redirect LIKE any of the patterns (case-sensitive)."""
-    cond = F.lit(False)
-    for p in patterns:
-        p = _like_escape(p)
-        cond = cond | F.coalesce(F.col("request").like(p), F.lit(False)) \
-            | F.coalesce(F.col("redirect").like(p), F.lit(False))
-    return cond
+    if not patterns:
+        return F.lit(False)
+    regex = like_regex(patterns)
+    return (F.coalesce(F.col("request").rlike(regex), F.lit(False))
+            | F.coalesce(F.col("redirect").rlike(regex), F.lit(False)))
+
+
+def _pattern_list(patterns: DataFrame) -> list[str]:
+    """The lines of a rule file that people keep by hand."""
+    return sorted(r["pattern"] for r in patterns.select("pattern").distinct().collect() if r["pattern"])
 
 
 def payment_counts(clicks: DataFrame, patterns: DataFrame) -> DataFrame:
     """Checkout-success requests per user and day; a row counts once.
 
-    The pattern list is a bounded rule file; it is compiled into one literal
-    predicate so each pattern is parsed once, not once per row.
+    The pattern list is compiled into one regular expression, which is applied
+    once to each of the two URLs.
     """
-    rows = bounded_collect(patterns.select("pattern").distinct(), MAX_PAYMENT_PATTERNS,
-                           "payment patterns")
-    plist = sorted(r["pattern"] for r in rows if r["pattern"])
+    plist = _pattern_list(patterns)
     return (pseudonymize(clicks).where(payment_match(plist))
             .groupBy("user_key", "event_date").agg(F.count(F.lit(1)).alias("count")))
 
@@ -153,7 +153,7 @@ def hourly_histogram(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
     enriched = (enrich_domains(pseudonymize(clicks))
                 .where((F.col("transition") != 255) & F.col("request").isNotNull())
                 .select("user_key", "event_date", "event_time", "host_nowww"))
-    hosts = bounded_broadcast(blocked.select("host").distinct())
+    hosts = (blocked.select("host").distinct())
     kept = enriched.join(hosts, enriched["host_nowww"] == hosts["host"], "left_anti")
     return (kept.select("user_key", "event_date", utc_hour(F.col("event_time")).alias("hour"))
             .groupBy("user_key", "event_date", "hour").agg(F.count(F.lit(1)).alias("count")))
@@ -172,14 +172,12 @@ def click_extracts_long(clicks: DataFrame, rules: DataFrame,
     then each click row emits its keys and a single ``groupBy`` counts them.
     """
     enriched = enrich_domains(pseudonymize(clicks))
-    doms = bounded_broadcast(
+    doms = (
         category_domains(rules, categories).groupBy("domain")
         .agg(F.array_sort(F.collect_set("category")).alias("_cats")))
-    hosts = bounded_broadcast(blocked_hosts(rules).distinct()
+    hosts = (blocked_hosts(rules).distinct()
                               .select(F.col("host").alias("_bhost"), F.lit(True).alias("_blocked")))
-    rows = bounded_collect(payment_patterns(rules).distinct(), MAX_PAYMENT_PATTERNS,
-                           "payment patterns")
-    plist = sorted(r["pattern"] for r in rows if r["pattern"])
+    plist = _pattern_list(payment_patterns(rules))
     tagged = (enriched
               .join(doms, "domain", "left")
               .join(hosts, enriched["host_nowww"] == hosts["_bhost"], "left"))

@@ -27,7 +27,6 @@ from tierline.config import (ABROAD, COORD_DECIMALS, LAT_RANGE, LON_RANGE, NEARE
                              PROVINCE_MAX_DISTANCE)
 from tierline.functions.geometry import (edge_crosses, edge_distance, edge_on, point_distance,
                                          ring_area_centroid, ring_bounds, ring_edge_rows)
-from tierline.operators.dims import BROADCAST_MAX_ROWS, bounded_broadcast, bounded_collect
 
 DEFAULT_CELL = 0.25
 TOWN_PREFIX_DEFAULT = "thị xã "
@@ -53,7 +52,7 @@ def default_place_aliases(areas: DataFrame) -> DataFrame:
 def normalize_places(areas: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Add ``province_norm`` and ``district_norm`` (lower-case, fixed spellings, aliases)."""
     aliases = default_place_aliases(areas) if aliases is None else aliases
-    al = bounded_broadcast(aliases.select("alias", "canonical").dropDuplicates(["alias"]))
+    al = (aliases.select("alias", "canonical").dropDuplicates(["alias"]))
     out = areas
     for src, dst in (("province", "province_norm"), ("district", "district_norm")):
         a = al.select(F.col("alias").alias(f"_{dst}_a"), F.col("canonical").alias(f"_{dst}_c"))
@@ -127,7 +126,7 @@ def ring_tests(pairs: DataFrame, edges: DataFrame, keys: list[str],
     ``pairs`` holds ``lat, lon, area_id`` and the ``keys`` to keep; every pair
     is joined to its ring's edges (broadcast) and folded back per pair.
     """
-    e = bounded_broadcast(edges, BROADCAST_MAX_ROWS * 10)
+    e = edges
     px, py = F.col("lon"), F.col("lat")
     j = pairs.join(e, "area_id")
     aggs = [F.max(edge_on(px, py)).alias("_on"),
@@ -148,7 +147,7 @@ def _candidates(points: DataFrame, rings: DataFrame, pad: float, cell: float) ->
                                                     _cell(F.col("_bb.max_x") + pad, cell))))
              .withColumn("gy", F.explode(F.sequence(_cell(F.col("_bb.min_y") - pad, cell),
                                                     _cell(F.col("_bb.max_y") + pad, cell)))))
-    cells = bounded_broadcast(cells, BROADCAST_MAX_ROWS * 10)
+    cells = cells
     pts = points.withColumn("gx", _cell(F.col("lon"), cell)).withColumn(
         "gy", _cell(F.col("lat"), cell))
     joined = pts.join(cells, ["gx", "gy"])
@@ -256,9 +255,8 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
     dim = boundary_dim(areas, 0)
     centroids = dim.select("area_id", "label", "cx", "cy").where(F.col("cx").isNotNull())
     edges = ring_edges(areas.select("area_id", "ring"))
-    ext = bounded_collect(centroids.agg(
-        F.min("cx").alias("a"), F.max("cx").alias("b"), F.min("cy").alias("c"),
-        F.max("cy").alias("d")), 1, "centroid extent")[0]
+    ext = centroids.agg(F.min("cx").alias("a"), F.max("cx").alias("b"), F.min("cy").alias("c"),
+                        F.max("cy").alias("d")).first()
     if ext["a"] is None:
         return pts.select("lat", "lon", F.lit(ABROAD).alias("address"))
     lo_x, hi_x = min(ext["a"], LON_RANGE[0]), max(ext["b"], LON_RANGE[1])
@@ -273,7 +271,7 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
     for r in (radius, max(full, radius)):
         last = r >= full
         c = max(cell, r / 2)
-        cells = bounded_broadcast(_centroid_cells(centroids, r, c), BROADCAST_MAX_ROWS * 10)
+        cells = _centroid_cells(centroids, r, c)
         cand = (todo.withColumn("gx", _cell(F.col("lon"), c)).withColumn("gy", _cell(F.col("lat"), c))
                 .join(cells, ["gx", "gy"])
                 .withColumn("d", point_distance(F.col("lon"), F.col("lat"), F.col("cx"), F.col("cy")))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tierline.config import (MAJOR_CITIES, MAJOR_CITY_SCORE, OTHER_PLACE_SCORE,
                              TRAVEL_SCORE_MANY, TRAVEL_SCORES)
-from tierline.operators.dims import bounded_broadcast
 
 # Surrounding white space (Unicode-aware) of a name.
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
@@ -48,7 +47,7 @@ def location_scores(regions: DataFrame, region_dim: DataFrame, major_cities=MAJO
                     travel_scores=TRAVEL_SCORES) -> DataFrame:
     """Mean address score and travel score per user over kept locations."""
     kept = first_location_per_province(regions)
-    dim = bounded_broadcast(region_dim.select(F.col("district_id"), "address"))
+    dim = (region_dim.select(F.col("district_id"), "address"))
     scored = kept.join(dim, kept["location"] == dim["district_id"], "left").select(
         "user_key", F.when(F.col("address").isin(*major_cities), F.lit(MAJOR_CITY_SCORE))
         .otherwise(F.lit(OTHER_PLACE_SCORE)).alias("s"))

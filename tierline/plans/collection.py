@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from tierline.config import DEFAULT_DAYS, DEFAULT_END
 from tierline.operators import extracts as X
-from tierline.operators.dims import bounded_broadcast
 from tierline.plans import duckdb_sql as Q
 from tierline.plans.inputs import (EXTRACT_NAMES, Extracts, extracts_from_store,
                                    split_click_extracts, window_start)
 from tierline.session import checkpointed, dataset_path
 from tierline.sources.sinks import write_date_partitions
-from tierline.sources.tables import Tables, as_date, scan_day, scan_range
+from tierline.sources.tables import Tables, as_date, require_columns, scan_day, scan_range
 
 _ALL_IDS = """SELECT user_id FROM click_log UNION SELECT user_id FROM device_metrics
   UNION SELECT user_id FROM region_log UNION SELECT user_id FROM demography
@@ -137,6 +136,7 @@ def collect_extracts(spark: SparkSession, root: str, start, end, store: str) ->
     extracts, so it is checkpointed to the shared folder first (cutting its
     lineage) and the per-extract writes read the checkpoint.
     """
+    require_columns(spark, root)
     t = Tables(spark, root)
     start, end = as_date(start), as_date(end)
     rules = X.clean_rule_lists(t.url_lists)
@@ -255,7 +255,7 @@ def approx_user_counts(spark: SparkSession, root: str, start=None, end=None,
     keys = ["extract_name", "event_date"]
     approx = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.approx_count_distinct("user_key", rsd).alias("a"))
-    small = bounded_broadcast(approx.where(F.col("a") < exact_below).select(*keys))
+    small = (approx.where(F.col("a") < exact_below).select(*keys))
     exact = (rows.join(small, keys, "left_semi").groupBy(*keys)
              .agg(F.count_distinct("user_key").alias("e")))
     return approx.join(exact, keys, "left").select(

@@ -17,6 +17,7 @@ stages already recorded as finished and continues with the first missing one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,8 @@ from tierline.plans.collection import collect_extracts
 from tierline.plans.inputs import extracts_from_store, window_start
 from tierline.plans.scoring import lookups, resolve_identities, score_extracts
 from tierline.session import checkpointed, dataset_path
-from tierline.sources.sinks import (days_in, done_stages, mark_done, read_csv_extract, write_csv,
-                                    write_table)
+from tierline.sources.sinks import (STARTED, days_in, done_stages, is_complete, mark_done,
+                                    read_csv_extract, write_csv, write_table)
 from tierline.sources.tables import Tables, as_date, scan_range
 
 LOG = logging.getLogger("tierline")
@@ -46,6 +47,13 @@ def _base(spark: SparkSession, root: str, out: str | None) -> str:
     return (out or dataset_path(spark, root)).rstrip("/")
 
 
+def _settings_base(base: str, days: int, card: Scorecard) -> str:
+    """Folder of scores and run records: runs with other settings never mix."""
+    if days == DEFAULT_DAYS and card == Scorecard():
+        return base
+    return f"{base}/settings-{hashlib.sha1(repr((days, card)).encode()).hexdigest()[:12]}"
+
+
 def _contiguous(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
     runs = []
     for d in sorted(days):
@@ -68,15 +76,23 @@ def ensure_extracts(spark: SparkSession, root: str, base: str, days: list[dt.dat
 
 
 def read_predictions(spark: SparkSession, base: str, as_of) -> DataFrame:
+    """Written predictions of a date; an error if there are none."""
     path = f"{base}/predictions/as_of={as_date(as_of).isoformat()}"
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"no finished predictions in {path}")
     return read_csv_extract(spark, path, PREDICTION_SCHEMA)
 
 
+def _is_scored(spark: SparkSession, base: str, as_of: dt.date) -> bool:
+    return all(is_complete(spark, f"{base}/{kind}/as_of={as_of.isoformat()}") for kind in ("scores", "predictions"))
+
+
 def score_and_predict(spark: SparkSession, root: str, base: str, as_of, days: int,
                       card: Scorecard = Scorecard()) -> None:
-    """Score the window from stored extracts; write the score table and predictions."""
+    """Score the window from the extracts under ``base``; write the score table and predictions."""
     as_of = as_date(as_of)
     ex = extracts_from_store(spark, f"{base}/extracts", window_start(as_of, days), as_of)
+    base = _settings_base(base, days, card)
     catalog, region_dim = lookups(spark, root, card)
     scores_path = f"{base}/scores/as_of={as_of.isoformat()}"
     write_table(score_extracts(ex, as_of, catalog, region_dim, card), scores_path)
@@ -115,13 +131,16 @@ def write_campaigns(spark: SparkSession, predictions: DataFrame, campaigns, toda
     """Write one audience file set and one manifest per active campaign."""
     today = as_date(today)
     active = active_campaigns(campaigns, today)
+    for part in ("audiences", "manifests"):  # replaces the whole folder, so no expired campaign stays
+        spark.createDataFrame([], "value STRING").write.mode("overwrite").text(f"{folder}/{part}")
     if not active:
         return spark.createDataFrame([], "browser_id STRING, category_id INT")
     aud = audiences(predictions, _campaign_frame(spark, active))
     for c in active:
         one = aud.where(F.col("name") == c.name).select("browser_id", "category_id")
-        (one.write.mode("overwrite").option("sep", " ").option("header", "false")
-         .option("compression", "gzip").csv(f"{folder}/audiences/{c.name}"))
+        # plain text: ids are written as they are, empty ones and ones with spaces too
+        (one.select(F.concat_ws(" ", F.coalesce("browser_id", F.lit("")), F.col("category_id").cast("string")))
+         .write.mode("overwrite").option("compression", "gzip").text(f"{folder}/audiences/{c.name}"))
         manifest = spark.createDataFrame(
             [(c.name, c.category_id, today, c.end_date, False)],
             "name STRING, category_id INT, start_date DATE, end_date DATE, is_runnable BOOLEAN")
@@ -139,7 +158,7 @@ def export_campaigns(spark: SparkSession, root: str, today=DEFAULT_END, campaign
     """
     from tierline.plans.scoring import score_window
     campaigns = default_campaigns() if campaigns is None else campaigns
-    base = _base(spark, root, out)
+    base = _settings_base(_base(spark, root, out), days, card)
     end = as_date(end)
     scores = score_window(spark, root, end, days, card)
     preds = resolve_identities(scores, Tables(spark, root).browser_map)
@@ -175,19 +194,25 @@ def daily_run(spark: SparkSession, root: str, as_of=DEFAULT_END, days: int = DEF
     today = as_date(today) if today else as_of
     campaigns = default_campaigns() if campaigns is None else campaigns
     base = _base(spark, root, out)
-    runs_path = f"{base}/_runs"
-    done = done_stages(spark, runs_path, "daily_run") if resume else set()
+    scored = _settings_base(base, days, card)
+    runs_path = f"{scored}/_runs"
+    if resume:
+        done = done_stages(spark, runs_path, "daily_run")
+    else:
+        done = set()
+        mark_done(spark, runs_path, "daily_run", STARTED, as_of)
     window = days_in(window_start(as_of, days), as_of)
     if ("collect", as_of) not in done:
         ensure_extracts(spark, root, base, window, always=[] if resume else [as_of])
         mark_done(spark, runs_path, "daily_run", "collect", as_of)
-    if ("score", as_of) not in done:
+    if ("score", as_of) not in done or not _is_scored(spark, scored, as_of):
         score_and_predict(spark, root, base, as_of, days, card)
         mark_done(spark, runs_path, "daily_run", "score", as_of)
-    preds = read_predictions(spark, base, as_of)
+        done -= {("export", as_of)}
+    preds = read_predictions(spark, scored, as_of)
     if ("export", as_of) not in done:
         write_campaigns(spark, preds, campaigns, today,
-                        f"{base}/campaigns/as_of={as_of.isoformat()}")
+                        f"{scored}/campaigns/as_of={as_of.isoformat()}")
         mark_done(spark, runs_path, "daily_run", "export", as_of)
     # Checkpointed so the result stays valid when a rerun replaces the files.
     return checkpointed(preds)
@@ -212,17 +237,18 @@ def backfill_segments(spark: SparkSession, root: str, first="2026-03-20", last=D
     """
     first, last = as_date(first), as_date(last)
     base = _base(spark, root, out)
-    runs_path = f"{base}/_runs"
+    scored = _settings_base(base, days, card)
+    runs_path = f"{scored}/_runs"
     dates = days_in(first, last)
     ensure_extracts(spark, root, base, days_in(window_start(first, days), last))
     done = done_stages(spark, runs_path, "backfill")
     for d in dates:
-        if ("score", d) in done:
+        if ("score", d) in done and _is_scored(spark, scored, d):
             continue
         score_and_predict(spark, root, base, d, days, card)
         mark_done(spark, runs_path, "backfill", "score", d)
-    paths = [f"{base}/scores/as_of={d.isoformat()}" for d in dates]
-    scores = spark.read.option("basePath", f"{base}/scores").parquet(*paths)
+    paths = [f"{scored}/scores/as_of={d.isoformat()}" for d in dates]
+    scores = spark.read.option("basePath", f"{scored}/scores").parquet(*paths)
     return scores.select(F.col("as_of").cast("date").alias("as_of"), "user_key", "total_score",
                          "income").transform(checkpointed)
 

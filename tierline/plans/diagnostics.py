@@ -313,7 +313,7 @@ def chi_square_of(counts: DataFrame, row: str, col: str, weight: str, n_rows: in
     cells = cells.where(F.col("ct") > 0).select(
         row, col, "o", "ct", F.sum("o").over(w_row).alias("rt"), F.sum("o").over(w_all).alias("n"))
     e = F.col("rt") * F.col("ct") / F.col("n")
-    summary = cells.agg(F.sum(F.pow(F.col("o") - e, 2) / e).alias("statistic"),
+    summary = cells.agg(F.coalesce(F.sum(F.try_divide(F.pow(F.col("o") - e, F.lit(2)), e)), F.lit(0.0)).alias("statistic"),
                         F.count_distinct(col).alias("n_cols"), F.max("n").alias("n"))
     # dof depends on how many columns are non-empty: build p for each
     # possible column count and pick the right one at run time.
@@ -339,8 +339,8 @@ def period_ks_compare(spark: SparkSession, root: str, end=DEFAULT_END,
     one = wide.agg(F.max(F.abs(F.col("f1") - F.col("f2"))).alias("d"),
                    F.sum("u1").cast("long").alias("n1"), F.sum("u2").cast("long").alias("n2"))
     return one.select("d", "n1", "n2", F.lit(1.36 / math.sqrt(4)).alias("ref_limit"),
-                      (F.lit(1.36) * F.sqrt((F.col("n1") + F.col("n2"))
-                                            / (F.col("n1") * F.col("n2")))).alias("usual_limit"))
+                      (F.lit(1.36) * F.sqrt(F.try_divide(  # null if a window has no users
+                          F.col("n1") + F.col("n2"), F.col("n1") * F.col("n2")))).alias("usual_limit"))
 
 
 PERIOD_KS_COMPARE_SQL = _period_sql(COMPARED_PERIODS) + """,

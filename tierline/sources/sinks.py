@@ -24,6 +24,9 @@ from tierline.sources.tables import as_date
 # Null marker of CSV outputs (keeps nulls apart from empty strings).
 CSV_NULL = "\\N"
 
+# Stage name that makes earlier records of a day void: a run began anew.
+STARTED = "started"
+
 RUNS_SCHEMA = T.StructType([
     T.StructField("job", T.StringType()),
     T.StructField("stage", T.StringType()),
@@ -49,6 +52,9 @@ def write_date_partitions(df: DataFrame, path: str, start, end,
     """
     spark = df.sparkSession
     start, end = as_date(start), as_date(end)
+    if present is None and start != end:
+        # from the rows themselves: what lies in the folder may be of an earlier run
+        present = {r[0] for r in df.select(partition_col).distinct().collect()}
     data_cols = [f.name for f in df.schema.fields if f.name != partition_col]
     # Rows of a user sit together in each file: better compression, and
     # readers filtering on the user key skip row groups.
@@ -60,15 +66,8 @@ def write_date_partitions(df: DataFrame, path: str, start, end,
         return
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).format(file_format).options(**options).save(path))
-    if present is None:
-        # Days present, read from what was just written (not by recomputing
-        # ``df``); the set is bounded by the length of the range.
-        written = spark.read.format(file_format).options(**options).load(path)
-        present = {r[0] for r in written.where(
-            (F.col(partition_col) >= F.lit(start)) & (F.col(partition_col) <= F.lit(end)))
-            .select(partition_col).distinct().collect()}
     empty = spark.createDataFrame([], T.StructType(
-        [f for f in df.schema.fields if f.name != partition_col]))
+        [f for f in df.schema.fields if f.name != partition_col])).coalesce(1)
     for day in days_in(start, end):
         if day not in present:
             (empty.write.mode("overwrite").format(file_format).options(**options)
@@ -102,13 +101,26 @@ def mark_done(spark: SparkSession, runs_path: str, job: str, stage: str, *days)
         spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the folder ``path`` has ended well."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def done_stages(spark: SparkSession, runs_path: str, job: str) -> set[tuple[str, dt.date]]:
-    """``(stage, day)`` pairs already finished for ``job`` (bounded by stages x days)."""
-    # Appending nothing creates the folder on the first run, so reading never fails.
-    spark.createDataFrame([], RUNS_SCHEMA).write.mode("append").parquet(runs_path)
-    rows = (spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
-            .where(F.col("job") == job).select("stage", "day").distinct().collect())
-    return {(r["stage"], r["day"]) for r in rows}
+    """``(stage, day)`` pairs finished for ``job`` since its last ``STARTED`` record of the day."""
+    if not path_exists(spark, runs_path):
+        return set()
+    rows = (spark.read.schema(RUNS_SCHEMA).parquet(runs_path).where(F.col("job") == job)
+            .groupBy("stage", "day").agg(F.max("finished_at").alias("at")).collect())
+    started = {r["day"]: r["at"] for r in rows if r["stage"] == STARTED}
+    return {(r["stage"], r["day"]) for r in rows
+            if r["stage"] != STARTED and (r["day"] not in started or r["at"] > started[r["day"]])}
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType,

@@ -110,6 +110,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def require_columns(spark: SparkSession, root: str, names=EVENT_TABLES) -> None:
+    """Fail if a raw table lacks a declared column, which would otherwise read as null."""
+    for name in names:
+        missing = set(SCHEMAS[name].names) - set(spark.read.parquet(table_path(root, name)).columns)
+        if missing:
+            raise ValueError(f"{table_path(root, name)} lacks {', '.join(sorted(missing))}")
+
+
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
