@@ -31,7 +31,7 @@ from tierline.operators.percentiles import exact_cuts
 from tierline.plans import duckdb_sql as Q
 from tierline.plans.collection import collect_extracts
 from tierline.plans.inputs import extracts_from_store, window_start
-from tierline.plans.scoring import lookups, resolve_identities, score_extracts
+from tierline.plans.scoring import lookups, resolve_identities, score_extracts, score_window
 from tierline.session import checkpointed, dataset_path
 from tierline.sources.sinks import (STARTED, days_in, done_stages, is_complete, mark_done,
                                     read_csv_extract, write_csv, write_table)
@@ -92,10 +92,15 @@ def score_and_predict(spark: SparkSession, root: str, base: str, as_of, days: in
     """Score the window from the extracts under ``base``; write the score table and predictions."""
     as_of = as_date(as_of)
     ex = extracts_from_store(spark, f"{base}/extracts", window_start(as_of, days), as_of)
-    base = _settings_base(base, days, card)
     catalog, region_dim = lookups(spark, root, card)
+    publish_scores(spark, root, _settings_base(base, days, card), as_of,
+                   score_extracts(ex, as_of, catalog, region_dim, card))
+
+
+def publish_scores(spark: SparkSession, root: str, base: str, as_of: dt.date, table: DataFrame) -> DataFrame:
+    """Write a date's score table and predictions, log their rows and users, and read the table back."""
     scores_path = f"{base}/scores/as_of={as_of.isoformat()}"
-    write_table(score_extracts(ex, as_of, catalog, region_dim, card), scores_path)
+    write_table(table, scores_path)
     scores = spark.read.parquet(scores_path)
     preds = resolve_identities(scores, Tables(spark, root).browser_map)
     pred_path = f"{base}/predictions/as_of={as_of.isoformat()}"
@@ -106,6 +111,21 @@ def score_and_predict(spark: SparkSession, root: str, base: str, as_of, days: in
     p = read_predictions(spark, base, as_of).count()
     LOG.info("as_of=%s scores rows=%d users=%d positive=%d predictions=%d unmapped=%d",
              as_of, s["rows"], s["users"], s["scored_positive"], p, s["rows"] - p)
+    return scores
+
+
+def segment_window(spark: SparkSession, root: str, end, days: int, card: Scorecard = Scorecard(),
+                   store: str | None = None, out: str | None = None) -> DataFrame:
+    """Score one window from the raw logs or stored extracts (``store``) and publish the result."""
+    end = as_date(end)
+    if store is None:
+        table = score_window(spark, root, end, days, card)
+    else:
+        catalog, region_dim = lookups(spark, root, card)
+        table = score_extracts(extracts_from_store(spark, store, window_start(end, days), end), end, catalog,
+                               region_dim, card)
+    # checkpointed so the result stays valid when a rerun replaces the files
+    return checkpointed(publish_scores(spark, root, _settings_base(_base(spark, root, out), days, card), end, table))
 
 
 def _campaign_frame(spark: SparkSession, campaigns) -> DataFrame:
@@ -156,7 +176,6 @@ def export_campaigns(spark: SparkSession, root: str, today=DEFAULT_END, campaign
     Predictions of ``end`` are computed from the raw logs and written first;
     audiences are then cut from the stored predictions.
     """
-    from tierline.plans.scoring import score_window
     campaigns = default_campaigns() if campaigns is None else campaigns
     base = _settings_base(_base(spark, root, out), days, card)
     end = as_date(end)

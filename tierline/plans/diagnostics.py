@@ -23,6 +23,7 @@ from tierline.operators import locations as L
 from tierline.plans import duckdb_sql as Q
 from tierline.plans.scoring import resolve_identities, score_window, score_windows
 from tierline.plans.segmentation import tier_distribution_of
+from tierline.session import checkpointed
 from tierline.sources.tables import Tables, read_lookback
 
 SMARTPHONE_DEVICE_SCORES = (3.0, 3.5, 4.5)
@@ -255,9 +256,12 @@ FROM a FULL OUTER JOIN b USING (user_key) GROUP BY ALL""")
 
 
 def _period_counts(spark, root, end, periods, card) -> DataFrame:
+    return _tiers_by_period(periods, score_windows(spark, root, [(end, days) for _, days in periods], card))
+
+
+def _tiers_by_period(periods, scored: list[DataFrame]) -> DataFrame:
     parts = []
-    scored = score_windows(spark, root, [(end, days) for _, days in periods], card)
-    for (name, days), scores in zip(periods, scored):
+    for (name, _), scores in zip(periods, scored):
         dist = tier_distribution_of(scores)
         parts.append(dist.select(F.lit(name).alias("period_name"), "income", "users", "share",
                                  "cum_share"))
@@ -329,8 +333,12 @@ def chi_square_of(counts: DataFrame, row: str, col: str, weight: str, n_rows: in
 def period_ks_compare(spark: SparkSession, root: str, end=DEFAULT_END,
                       periods=COMPARED_PERIODS, card: Scorecard = Scorecard()) -> DataFrame:
     """Largest gap between two windows' cumulative tier shares, with two critical limits."""
-    (n1_name, _), (n2_name, _) = periods[:2]
-    dist = _period_counts(spark, root, end, periods[:2], card)
+    (first, _), (second, _) = periods[:2]
+    return ks_of(_period_counts(spark, root, end, periods[:2], card), first, second)
+
+
+def ks_of(dist: DataFrame, n1_name: str, n2_name: str) -> DataFrame:
+    """Kolmogorov-Smirnov distance of two periods' tiers (``period_name, income, users, cum_share``)."""
     wide = dist.groupBy("income").agg(
         F.max(F.when(F.col("period_name") == n1_name, F.col("cum_share"))).alias("f1"),
         F.max(F.when(F.col("period_name") == n2_name, F.col("cum_share"))).alias("f2"),
@@ -397,14 +405,38 @@ PROFILE_NUMERIC_COLUMNS_SQL = " UNION ALL ".join(f"""SELECT '{c}' AS column_name
     ELSE 'BIGINT' END AS narrowest FROM device_metrics""" for c in ("sys_ram_mb", "hw_class", "cpu", "screen"))
 
 
-def score_diagnostics(spark: SparkSession, root: str, end=DEFAULT_END,
-                      days: int = DEFAULT_DAYS, card: Scorecard = Scorecard()) -> DataFrame:
-    """One long review table of the score table: summary, tiers, exceedance and bins.
+def score_diagnostics(spark: SparkSession, root: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                      periods=COMPARED_PERIODS, card: Scorecard = Scorecard()) -> DataFrame:
+    """One long review table ``(section, label, value)`` of the scores of ``end``.
 
-    Rows are ``(section, label, value)``; every section derives from the same
-    score table, so Spark computes it once and reuses its shuffle output.
+    It holds a summary, the tiers, shares above limits and a histogram of the
+    score table; then the tiers of two shorter or longer windows (``periods``)
+    with the chi-square and Kolmogorov-Smirnov tests of their difference.
     """
-    scores = score_window(spark, root, end, days, card)
+    scores, *others = score_windows(spark, root, [(end, days), *((end, n) for _, n in periods)], card)
+    review = review_scores(checkpointed(scores))
+    return review.unionByName(compare_tiers(checkpointed(_tiers_by_period(periods, others)), [n for n, _ in periods]))
+
+
+def _long(one_row: DataFrame, section: str, columns) -> DataFrame:
+    """The columns of a single row as ``(section, label, value)`` rows."""
+    return one_row.select(F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), F.lit(c).alias("label"), F.col(c).cast("double").alias("value"))
+        for c in columns])))
+
+
+def compare_tiers(dist: DataFrame, names: list[str]) -> DataFrame:
+    """Tier shares of two periods and the tests of their difference."""
+    shares = dist.select(F.concat(F.lit("tier_share_"), "period_name").alias("section"),
+                         F.col("income").cast("string").alias("label"), F.col("share").alias("value"))
+    cells = dist.select("period_name", "income", F.col("users").cast("double").alias("o"))
+    chi = chi_square_of(cells, "period_name", "income", "o", n_rows=len(names), max_cols=4)
+    return (shares.unionByName(_long(chi, "chi_square", ("statistic", "dof", "p_value")))
+            .unionByName(_long(ks_of(dist, *names[:2]), "kolmogorov_smirnov", ("d", "ref_limit", "usual_limit"))))
+
+
+def review_scores(scores: DataFrame) -> DataFrame:
+    """Summary, tiers, shares above limits and histogram of a score table."""
     summary = scores.agg(F.count(F.lit(1)).cast("double").alias("users"),
                          F.avg("total_score").alias("mean"), F.stddev_samp("total_score").alias("stddev"),
                          F.min("total_score").alias("min"), F.max("total_score").alias("max"))

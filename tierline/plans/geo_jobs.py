@@ -103,12 +103,12 @@ def user_addresses(spark: SparkSession, root: str, how: str = "hierarchy") -> Da
 
 
 def geocode_user_places(spark: SparkSession, root: str, out: str | None = None,
-                        shards: int | None = None) -> DataFrame:
+                        shards: int = 8) -> DataFrame:
     """Each user's sorted distinct addresses and provinces; also written as CSV files.
 
-    The lists are written as JSON text, in ``shards`` files when given.
+    The lists are written as JSON text, in ``shards`` files.
     """
-    places = G.user_places(user_addresses(spark, root).select("user_key", "address"))
+    places = checkpointed(G.user_places(user_addresses(spark, root).select("user_key", "address")))
     out = f"{out.rstrip('/')}/user_places" if out else dataset_path(spark, root, "user_places")
     write_csv(places.select("user_key", F.to_json("addresses").alias("addresses"),
                             F.to_json("provinces").alias("provinces")), out, shards=shards)
@@ -136,9 +136,9 @@ def traveller_score(spark: SparkSession, root: str) -> DataFrame:
 def geocode_review_sample(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One point per user and commune address (smallest lat, then lon), for review."""
     addr = user_addresses(spark, root, how="nearest").where(F.col("address") != "abroad")
-    sample = addr.groupBy("user_key", "address").agg(
+    sample = checkpointed(addr.groupBy("user_key", "address").agg(
         F.min(F.struct("lat", "lon")).alias("p")).select(
-        "user_key", "address", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"))
+        "user_key", "address", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon")))
     write_csv(sample, f"{out.rstrip('/')}/geocode_review" if out
               else dataset_path(spark, root, "geocode_review"))
     return sample

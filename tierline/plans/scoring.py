@@ -19,7 +19,7 @@ from tierline.operators import features as FE
 from tierline.operators import locations as L
 from tierline.operators import tiers as TI
 from tierline.plans.inputs import Extracts, extracts_from_raw, window_start
-from tierline.sources.tables import Tables, as_date, scan_day
+from tierline.sources.tables import Tables, as_date, scan_day, scan_range
 
 
 @dataclass
@@ -102,14 +102,13 @@ def resolve_identities(scores: DataFrame, browser_map: DataFrame) -> DataFrame:
         "user_key", "browser_id", "income")
 
 
-def score_windows(spark: SparkSession, root: str, windows, card: Scorecard = Scorecard(),
-                  keep_eligible: bool = False) -> list[DataFrame]:
-    """Score tables for several ``(end, days)`` windows from one extract computation.
+def feature_windows(spark: SparkSession, root: str, windows,
+                    card: Scorecard = Scorecard()) -> list[Features]:
+    """Feature frames of several ``(end, days)`` windows from one extract computation.
 
     Daily extracts are additive and carry their day, so the extracts of the
     union of the windows are computed once and each window selects its days.
     """
-    from tierline.sources.tables import scan_range
     windows = [(as_date(e), d) for e, d in windows]
     ex = extracts_from_raw(spark, root, min(window_start(e, d) for e, d in windows),
                            max(e for e, _ in windows))
@@ -119,5 +118,12 @@ def score_windows(spark: SparkSession, root: str, windows, card: Scorecard = Sco
         start = window_start(end, days)
         sub = Extracts(**{k: scan_range(getattr(ex, k), start, end) for k in (
             "demography", "hardware", "location", "category_visits", "payment", "histogram")})
-        out.append(score_extracts(sub, end, catalog, region_dim, card, keep_eligible))
+        out.append(compute_features(sub, end, catalog, region_dim, card))
     return out
+
+
+def score_windows(spark: SparkSession, root: str, windows, card: Scorecard = Scorecard(),
+                  keep_eligible: bool = False) -> list[DataFrame]:
+    """Score tables of several ``(end, days)`` windows from one extract computation."""
+    return [TI.classify_income(merge_scores(f), card.tier_fractions, keep_eligible=keep_eligible)
+            for f in feature_windows(spark, root, windows, card)]

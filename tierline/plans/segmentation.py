@@ -16,28 +16,23 @@ from tierline.functions.scoring import tier_ties_up
 from tierline.operators import tiers as TI
 from tierline.operators.percentiles import approx_cuts
 from tierline.plans import duckdb_sql as Q
+from tierline.plans.daily import segment_window
 from tierline.plans.scoring import resolve_identities as _resolve
-from tierline.plans.scoring import score_window
-from tierline.sources.tables import Tables, as_date
+from tierline.plans.scoring import features_window, merge_scores, score_window
+from tierline.sources.tables import Tables
 
 
 def segment_users(spark: SparkSession, root: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
-                  card: Scorecard = Scorecard(), store: str | None = None) -> DataFrame:
+                  card: Scorecard = Scorecard(), store: str | None = None, out: str | None = None) -> DataFrame:
     """Flagship scoring: one row per user with all scores, total and income tier 0-3.
 
     The window's extracts come from the raw logs, or from an extract folder
     written by the collection jobs (``store``; days never collected are
-    skipped).  The daily job (``plans.daily.daily_run``) runs the same scoring
-    on stored extracts and writes the score table and predictions.
+    skipped).  The score table and the predictions are written under ``out``
+    (by default the folder of the daily jobs), and their row and user counts
+    are logged.
     """
-    if store is None:
-        return score_window(spark, root, end, days, card)
-    from tierline.plans.inputs import extracts_from_store, window_start
-    from tierline.plans.scoring import lookups, score_extracts
-    end = as_date(end)
-    ex = extracts_from_store(spark, store, window_start(end, days), end)
-    catalog, region_dim = lookups(spark, root, card)
-    return score_extracts(ex, end, catalog, region_dim, card)
+    return segment_window(spark, root, end, days, card, store, out)
 
 
 SEGMENT_USERS_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + "\n"
@@ -47,14 +42,14 @@ SEGMENT_USERS_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + "\n"
 def income_cuts(spark: SparkSession, root: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
                 card: Scorecard = Scorecard()) -> DataFrame:
     """The three income cuts and the populations behind them (one row)."""
-    scored = score_window(spark, root, end, days, card, keep_eligible=True)
+    scored = TI.total_and_eligibility(merge_scores(features_window(spark, root, end, days, card)))
     ws_only = (F.col("total_score") > 0) & F.col("work_station") & F.col("booking") & (
         F.col("payment_score") == 0)
     counts = scored.agg(
         F.count(F.lit(1)).alias("n_users"),
         F.count_if("eligible").alias("n_eligible"),
         F.count_if(ws_only).alias("n_ineligible_workstation"))
-    cuts = TI.income_cuts(scored.withColumn("eligible", F.col("eligible")), card.tier_fractions)
+    cuts = TI.income_cuts(scored, card.tier_fractions)
     return counts.crossJoin(cuts).select("n_users", "n_eligible", "n_ineligible_workstation",
                                          "cut1", "cut2", "cut3")
 
@@ -71,17 +66,19 @@ def approx_income_cuts(spark: SparkSession, root: str, end=DEFAULT_END,
                        days: int = DEFAULT_DAYS, card: Scorecard = Scorecard(),
                        accuracy: int = 10_000) -> DataFrame:
     """Income cuts from a quantile sketch: each is an eligible total within 1/accuracy rank error."""
-    scored = score_window(spark, root, end, days, card, keep_eligible=True)
+    scored = TI.total_and_eligibility(merge_scores(features_window(spark, root, end, days, card)))
     cuts = approx_cuts(scored.where("eligible"), "total_score", card.tier_fractions,
                        accuracy=accuracy, n_col="n_eligible")
     return cuts.select(F.col("n_eligible").cast("long"), "cut1", "cut2", "cut3")
 
 
 def resolve_identities(spark: SparkSession, root: str, end=DEFAULT_END,
-                       days: int = DEFAULT_DAYS, card: Scorecard = Scorecard()) -> DataFrame:
-    """Scored users as browser ids with their tier; unmapped users dropped after tiering."""
-    scores = score_window(spark, root, end, days, card)
-    return _resolve(scores, Tables(spark, root).browser_map)
+                       days: int = DEFAULT_DAYS, card: Scorecard = Scorecard(), out: str | None = None) -> DataFrame:
+    """Scored users as browser ids with their tier; unmapped users dropped after tiering.
+
+    The predictions are also written (``browser_id,income`` with a header), as by ``segment_users``.
+    """
+    return _resolve(segment_users(spark, root, end, days, card, out=out), Tables(spark, root).browser_map)
 
 
 RESOLVE_IDENTITIES_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + """
@@ -94,7 +91,7 @@ def select_audience(spark: SparkSession, root: str, target: int = 3, category_id
                     end=DEFAULT_END, days: int = DEFAULT_DAYS,
                     card: Scorecard = Scorecard()) -> DataFrame:
     """One tier's browser ids tagged with a campaign category (no date gate)."""
-    preds = resolve_identities(spark, root, end, days, card)
+    preds = _resolve(score_window(spark, root, end, days, card), Tables(spark, root).browser_map)
     return preds.where(F.col("income") == target).select(
         "browser_id", F.lit(category_id).cast("int").alias("category_id"))
 
@@ -175,7 +172,7 @@ def top_scorers(spark: SparkSession, root: str, floor: float = 30.0, end=DEFAULT
 
     The rank is computed without a global sort: totals above the floor are
     counted per distinct value (few values), a cumulative count over that
-    small table gives each value's rank, and it is joined back by broadcast.
+    small table gives each value's rank, and it is joined back to the users.
     """
     scores = score_window(spark, root, end, days, card).where(F.col("total_score") > floor)
     from pyspark.sql import Window

@@ -86,6 +86,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("province_id", T.LongType()),
         T.StructField("province_name", T.StringType()),
     ]),
+    "position_log": T.StructType([
+        T.StructField("user_id", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+    ]),
     "admin_areas": T.StructType([
         T.StructField("area_id", T.LongType()),
         T.StructField("province", T.StringType()),
