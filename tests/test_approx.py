@@ -83,6 +83,11 @@ def test_period_chi_square_direct(spark, root):
 def test_score_diagnostics_sections(spark, root):
     rows = diagnostics.score_diagnostics(spark, root).collect()
     sections = {r.section for r in rows}
-    assert sections == {"summary", "tier_share", "histogram_from_5", "share_above"}
+    assert sections == {"summary", "tier_share", "tier_share_daily", "tier_share_two_weeks", "chi_square",
+                        "kolmogorov_smirnov", "histogram_from_5", "share_above"}
     tier_sum = sum(r.value for r in rows if r.section == "tier_share")
     assert math.isclose(tier_sum, 1.0)
+    for period in ("daily", "two_weeks"):
+        assert math.isclose(sum(r.value for r in rows if r.section == f"tier_share_{period}"), 1.0)
+    tests = {(r.section, r.label): r.value for r in rows}
+    assert 0.0 <= tests["chi_square", "p_value"] <= 1.0 and 0.0 <= tests["kolmogorov_smirnov", "d"] <= 1.0
