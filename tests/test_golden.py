@@ -260,11 +260,11 @@ def test_chi2_survival_matches_series(spark, dof):
 
 
 def test_erfc_accuracy(spark):
-    xs = [-2.0, -0.3, 0.0, 0.1, 0.9, 2.5, 4.0]
+    xs = [-2.0, -0.3, 0.0, 0.1, 0.9, 1.99, 2.0, 2.5, 4.0, 6.0]
     df = spark.createDataFrame([(x,) for x in xs], "x DOUBLE")
     got = [r[0] for r in df.select(erfc(F.col("x"))).collect()]
     for x, g in zip(xs, got):
-        assert math.isclose(g, math.erfc(x), rel_tol=2e-7, abs_tol=1e-12)
+        assert math.isclose(g, math.erfc(x), rel_tol=1e-12)
 
 
 def test_apply_scorecard(spark):

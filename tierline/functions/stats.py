@@ -7,20 +7,27 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Chebyshev fit of erfc (Numerical Recipes' erfcc), fractional error < 1.2e-7.
-_ERFC_COEFFS = (-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-                0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277)
+#: Where ``erfc`` passes from the power series to the continued fraction, and the terms of each.
+_ERFC_SPLIT, _ERFC_TERMS = 2.0, 60
 
 
 def erfc(x: Column) -> Column:
-    """Complementary error function."""
+    """Complementary error function, to about 12 digits.
+
+    Near zero it is 1 - erf, from the series
+    ``erf(z) = 2 z exp(-z^2) / sqrt(pi) * (1 + 2 z^2/3 * (1 + 2 z^2/5 * (1 + ...)))``;
+    farther out it is Laplace's continued fraction
+    ``exp(-z^2) / sqrt(pi) / (z + (1/2) / (z + (2/2) / (z + (3/2) / ...)))``.
+    """
     z = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * z)
-    poly = F.lit(_ERFC_COEFFS[-1])
-    for c in reversed(_ERFC_COEFFS[:-1]):
-        poly = F.lit(c) + t * poly
-    ans = t * F.exp(-z * z + poly)
-    return F.when(x >= 0, ans).otherwise(F.lit(2.0) - ans)
+    near, far = F.least(z, F.lit(_ERFC_SPLIT)), F.greatest(z, F.lit(_ERFC_SPLIT))
+    inward = F.sequence(F.lit(_ERFC_TERMS), F.lit(1), F.lit(-1))
+    series = F.aggregate(inward, F.lit(1.0), lambda rest, k: 1.0 + rest * 2.0 * near * near / (2 * k + 1))
+    fraction = F.aggregate(inward, far, lambda rest, k: far + k / 2.0 / rest)
+    root_pi = math.sqrt(math.pi)
+    upper = F.when(z < _ERFC_SPLIT, 1.0 - 2.0 / root_pi * near * F.exp(-near * near) * series).otherwise(
+        F.exp(-far * far) / root_pi / fraction)
+    return F.when(x >= 0, upper).otherwise(2.0 - upper)
 
 
 def chi2_survival(stat: Column, dof: int) -> Column:
