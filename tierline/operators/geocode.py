@@ -276,19 +276,17 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
                 .join(cells, ["gx", "gy"])
                 .withColumn("d", point_distance(F.col("lon"), F.col("lat"), F.col("cx"), F.col("cy")))
                 .where(F.col("d") <= r))
-        per_point = Window.partitionBy("lat", "lon")
-        ranked = cand.select(
-            "lat", "lon", "area_id", "label", "d",
-            F.row_number().over(per_point.orderBy("d", "area_id")).alias("rank"),
-            F.count(F.lit(1)).over(per_point).alias("n"))
-        top = ranked.where(F.col("rank") <= k)
-        tested = ring_tests(top, edges, ["lat", "lon", "area_id", "label", "d", "rank", "n"],
+        # with the rank alone, Spark keeps the k nearest of each task before it shuffles
+        nearest_first = Window.partitionBy("lat", "lon").orderBy("d", "area_id")
+        top = cand.select("lat", "lon", "area_id", "label", "d",
+                          F.row_number().over(nearest_first).alias("rank")).where(F.col("rank") <= k)
+        tested = ring_tests(top, edges, ["lat", "lon", "area_id", "label", "d", "rank"],
                             with_distance=False)
         pick = tested.groupBy("lat", "lon").agg(
             F.min(F.struct(F.when(F.col("inside"), 0).otherwise(1).alias("o"),
                            "rank", "label")).alias("pick"),
             F.min(F.struct("rank", "d")).alias("first"),
-            F.max("n").alias("n"))
+            F.max("rank").alias("n"))
         per = todo.join(pick, ["lat", "lon"], "left")
         far = F.col("first").isNull() | (F.col("first.d") > max_distance)
         resolved = far | (F.col("n") >= k) | F.lit(last)
