@@ -176,6 +176,10 @@ def test_stream_geocode_cache_rerun_adds_nothing(spark, tmp_path):
     again = stream_jobs.stream_geocode_cache(spark, root, out=out)
     assert again.count() == first
     assert again.select("lat", "lon").distinct().count() == first
+    # points abroad are remembered too, so no point is ever looked up again
+    kept = spark.read.parquet(f"{out}/cache").select("lat", "lon")
+    points = G.distinct_points(spark.read.parquet(f"{root}/geo_points.parquet"))
+    assert kept.count() == kept.distinct().count() == points.count() > first
 
 
 @pytest.mark.parametrize("day", [dt.date(2026, 3, 28)])

@@ -119,8 +119,9 @@ def stream_geocode_cache(spark: SparkSession, root: str, out: str | None = None,
     """Coordinate -> address cache grown from the point stream, one row per point.
 
     Each micro-batch geocodes only its distinct rounded points missing from
-    the cache and appends the non-abroad results.  A replayed batch finds its
-    points already cached, so the cache never gets a point twice.
+    the cache and appends the results.  A replayed batch finds its points
+    already cached, so the cache never gets a point twice.  Points abroad are
+    remembered as well, so that they are not looked up again, but not returned.
     """
     base = _base(spark, root, "geocode_cache", out)
     cache_path = f"{base}/cache"
@@ -131,7 +132,7 @@ def stream_geocode_cache(spark: SparkSession, root: str, out: str | None = None,
         pts = G.distinct_points(batch)
         cached = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).select("lat", "lon")
         misses = pts.join(cached, ["lat", "lon"], "left_anti")
-        coded = G.geocode_hierarchy(misses, areas).where(F.col("address") != "abroad")
+        coded = G.geocode_hierarchy(misses, areas)
         coded.select("lat", "lon", "address").write.mode("append").parquet(cache_path)
 
     src = source if source is not None else read_stream(spark, root, "geo_points")
@@ -139,7 +140,7 @@ def stream_geocode_cache(spark: SparkSession, root: str, out: str | None = None,
          .option("checkpointLocation", f"{base}/checkpoints/geo_points")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+    return spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("address") != G.ABROAD)
 
 
 def stream_rolling_affinity(spark: SparkSession, root: str, first="2026-03-13",
