@@ -94,7 +94,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(5) == 0
     labels = _table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     docs = _table(spark, root, "documents")
-    return _with_decision(docs, held_out, toxicity.fit_scores(docs, labels))
+    return _with_decision(toxicity.add_scores(docs.select("doc_id", "text"), labels), held_out, F.col("score"))
 
 
 def benchmark_words(spark: SparkSession, root: str) -> DataFrame:

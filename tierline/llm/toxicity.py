@@ -1,14 +1,17 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
 Two models, of toxic and of ordinary text, give the likelihood of each letter of
-a word after the letters before it.  Both back off to the same shorter context,
-whose Kneser-Ney counts (in how many different contexts was it seen) come from
-all labelled text; so an expression that is rare in a class is judged as in the
-other, and inflected and compound forms share what their stems show.
+a text after the letters before it, also across words.  Each backs off through
+ever shorter contexts of its own class, and at last to one that both share, whose
+Kneser-Ney counts (in how many different contexts was it seen) come from all
+labelled text; so inflected and compound forms share what their stems show.
 
-A word counts by how far its log-likelihoods differ beyond ``MARGIN``; their sum
-is divided by the number of words.  Isotonic regression on labels that the
-models did not see turns this into probabilities.
+The difference of a text's two log-likelihoods is divided by its length.
+Isotonic regression on labels that the models did not see turns this into
+probabilities, and so finds where toxic text begins.
+
+Each different expression (a letter with its context) of all texts is judged
+once.  The common ones are broadcast; the others do not count.
 
 Null and empty texts have no evidence and get the score of harmless text.
 """
@@ -19,31 +22,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.labels import Calibration, with_labels
-from tierline.llm.words import plain_bytes, word_hashes
+from tierline.llm.words import plain_bytes
 from tierline.session import checkpointed
 
-#: Bytes in a context and its letter, at most 8, and in the shared shorter one.
+#: Bytes in a context and its letter, at most 7, and in the shortest one, which both classes share.
 ORDER, SHARED = 6, 3
 #: What Kneser-Ney smoothing takes off each count.
 DISCOUNT = 0.75
-#: Log odds that a word must exceed to count; chance differences of common words stay below.
-MARGIN = 3.0
-#: Share of a class's letters below which an expression is left to its shorter
-#: context.  It bounds the model: no more than 1 / LEAST expressions of a class exceed it.
-LEAST = 5e-7
+#: About so many of the most common expressions are broadcast.  The others do not count.
+BROADCAST = 2_000_000
 
 _CHUNK = 2_000_000
 
 
 def _chunks(texts) -> Iterator[list[bytes]]:
-    """Normalised texts in groups of limited size."""
+    """Texts as words with single spaces between, in groups of limited size."""
     group, size = [], 0
     for text in texts:
-        group.append(plain_bytes(text))
+        group.append(b" ".join(plain_bytes(text).split()))
         size += len(group[-1])
         if size > _CHUNK:
             yield group
@@ -52,139 +52,147 @@ def _chunks(texts) -> Iterator[list[bytes]]:
         yield group
 
 
-def _distinct_words(plain: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """Each different word once, a space behind each; and every word's number among them, and the texts' word counts."""
-    hashes, counts = word_hashes(plain)
-    _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-    data = b" ".join(plain)
-    inside = np.r_[False, np.frombuffer(data, np.uint8) != 32, False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    words = [data[a:b] for a, b in zip(edges[::2][first].tolist(), edges[1::2][first].tolist())]
-    return b" ".join(words) + b" " if words else b"", number, counts
-
+def letter_codes(plain: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter with the ORDER - 1 before it, packed into an integer, and each text's number of letters.
 
-def letter_codes(words: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Each letter with the ORDER - 1 before it in its word, packed into an integer, and its word's number.
-
-    Words end with a space, which counts as their last letter; what would lie
-    before a word is 0.
+    Spaces stand before a text, and one behind it, which counts as its last letter.
     """
-    a = np.frombuffer(words, np.uint8)
-    end = a == 32
-    word = np.cumsum(end) - end
-    first = np.r_[0, np.flatnonzero(end)[:-1] + 1] if len(a) else np.zeros(0, np.int64)
-    depth = np.arange(len(a)) - first[word] if len(a) else first
-    code = a.astype(np.uint64)
+    lead = b" " * (ORDER - 1)
+    a = np.frombuffer(b"".join(lead + p + b" " for p in plain if p), np.uint8)
+    length = np.array([len(p) + 1 if p else 0 for p in plain], np.int64)
+    if not len(a):
+        return np.zeros(0, np.int64), length
+    code = np.zeros(len(a) - ORDER + 1, np.int64)
+    for k in range(ORDER):
+        code <<= 8
+        code |= a[k:len(code) + k]
+    inside = np.ones(len(code), bool)  # not across two texts
+    ends = np.cumsum(length[length > 0] + ORDER - 1)[:-1]
     for back in range(1, ORDER):
-        letter = np.r_[np.zeros(min(back, len(a)), np.uint8), a[:-back]] if len(a) > back else np.zeros(len(a), np.uint8)
-        code |= np.where(depth >= back, letter, 0).astype(np.uint64) << np.uint64(8 * back)
-    return code.astype(np.int64), word
+        inside[ends - back] = False
+    return code[inside], length
 
 
-def count_letters(rows: DataFrame) -> DataFrame:
-    """How often each letter follows its context in toxic and in ordinary text (``text``, ``label``)."""
+def count_letters(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """How often each expression (``code``) stands in all ``docs`` (``n``), and in toxic and ordinary texts of ``known``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, texts in batch.groupby("label")["text"]:
                 for plain in _chunks(texts):
-                    words, number, _ = _distinct_words(plain)
-                    code, word = letter_codes(words)
-                    times = np.bincount(number, minlength=int(word[-1]) + 1 if len(word) else 0)[word]
-                    found, at = np.unique(code, return_inverse=True)
-                    total = np.bincount(at, times, len(found)).astype(np.int64)
-                    yield pd.DataFrame({"code": found, "toxic": total * label, "ordinary": total * (1 - label)})
-
-    return (rows.select("text", "label").mapInPandas(count, "code long, toxic long, ordinary long")
-            .groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+                    code, n = np.unique(letter_codes(plain)[0], return_counts=True)
+                    yield pd.DataFrame({"code": code, "label": label, "n": n})
 
+    rows = docs.select("text", F.lit(-1).alias("label")).union(known.select("text", "label"))
+    times = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+    return rows.mapInPandas(count, "code long, label int, n long").groupBy("code").agg(
+        times(-1).alias("n"), times(1).alias("toxic"), times(0).alias("ordinary"))
 
-def log_ratios(counts: DataFrame, least: float = LEAST) -> tuple[DataFrame, DataFrame]:
-    """Log-likelihood ratios of letters after a context (``code``), and of unseen letters after it (``context``)."""
-    low = 256 ** SHARED
-    seen = lambda c: F.sum((F.col(c) > 0).cast("long"))
-    counts = checkpointed(counts.withColumns({
-        "context": F.shiftright("code", 8), "shared": F.pmod("code", F.lit(low))}))
-    totals = counts.agg(F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"),
-                        F.countDistinct(F.pmod("code", F.lit(256))).alias("letters"))
-    contexts = counts.groupBy("context").agg(
-        F.sum("toxic").alias("n_toxic"), F.sum("ordinary").alias("n_ordinary"),
-        seen("toxic").alias("k_toxic"), seen("ordinary").alias("k_ordinary"))
-    # the shared model: in how many contexts was the letter seen after the shorter one
-    shorter = counts.groupBy("shared").agg(F.count("*").alias("times")).withColumn("before", F.shiftright("shared", 8))
-    before = shorter.groupBy("before").agg(F.sum("times").alias("n"), F.count("*").alias("k"))
-    shared = shorter.join(before, "before").join(F.broadcast(totals.select("letters"))).select(
-        "shared", ((F.col("times") - DISCOUNT + DISCOUNT * F.col("k") / F.col("letters")) / F.col("n")).alias("p"))
 
-    def left(kind: str):  # what discounting leaves to the shared model; all of it in an unseen context
-        return F.when(F.col(f"n_{kind}") > 0, DISCOUNT * F.col(f"k_{kind}") / F.col(f"n_{kind}")).otherwise(1.0)
+def _last(size: int) -> Column:
+    return F.col("code").bitwiseAND(F.lit(256 ** size - 1))
 
-    def likelihood(kind: str):
-        own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"n_{kind}"), F.lit(1))
-        return own + left(kind) * F.col("p")
 
-    def common(toxic: str, ordinary: str):
-        return ((F.col(toxic) >= least * F.col("all_toxic")) & (F.col(toxic) > 0)
-                | (F.col(ordinary) >= least * F.col("all_ordinary")) & (F.col(ordinary) > 0))
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """Log-likelihood ratio (``ratio``) of each row of ``counts``: ``code``, ``n``, ``toxic`` and ``ordinary``.
 
-    codes = (counts.join(contexts, "context").join(shared, "shared").join(F.broadcast(totals))
-             .where(common("toxic", "ordinary"))
-             .select("code", F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("ratio")))
-    unseen = (contexts.join(F.broadcast(totals)).where(common("n_toxic", "n_ordinary"))
-              .select(F.col("context").alias("code"), F.log(left("toxic") / left("ordinary")).cast("float").alias("ratio")))
-    return codes, unseen
+    The last two say how often it was seen in labelled text, which may be never.
+    """
+    seen = lambda c: F.sum((F.col(c) > 0).cast("long"))
+    # the shared model: in how many contexts was the letter seen after the shorter one
+    known = (F.col("toxic") + F.col("ordinary") > 0).cast("long")
+    shared = counts.groupBy(_last(SHARED).alias("code")).agg(F.sum(known).alias("times"))
+    before = shared.groupBy(F.shiftright("code", 8).alias("context")).agg(
+        F.sum("times").alias("n"), seen("times").alias("k"))
+    p = F.when(F.col("n") > 0, (F.greatest(F.col("times") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("k") / 256)
+               / F.col("n")).otherwise(1 / 256)
+    model = (shared.withColumn("context", F.shiftright("code", 8)).join(before, "context")
+             .select(F.col("code").alias("shorter"), p.alias("p_toxic"), p.alias("p_ordinary")))
+
+    def likelihood(kind: str) -> Column:  # what discounting leaves goes to the shorter context; all of it in an unseen one
+        n, k, shorter = F.col(f"n_{kind}"), F.col(f"k_{kind}"), F.col(f"p_{kind}")
+        own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0))
+        return F.when(n > 0, (own + DISCOUNT * k * shorter) / n).otherwise(shorter)
+
+    context = Window.partitionBy("context")
+    for size in range(SHARED + 1, ORDER + 1):
+        rows = counts if size == ORDER else counts.groupBy(_last(size).alias("code")).agg(
+            *(F.sum(c).alias(c) for c in ("n", "toxic", "ordinary")))
+        rows = rows.withColumns({"context": F.shiftright("code", 8), "shorter": _last(size - 1)}).select("*", *(
+            x for c in ("toxic", "ordinary")
+            for x in (F.sum(c).over(context).alias(f"n_{c}"), seen(c).over(context).alias(f"k_{c}"))))
+        model = checkpointed(rows.join(model, "shorter").select(  # the next length reads it
+            "code", "n", likelihood("toxic").alias("p_toxic"), likelihood("ordinary").alias("p_ordinary")))
+        if size < ORDER:
+            model = model.drop("n").withColumnRenamed("code", "shorter")
+    return model.select("code", "n", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("ratio"))
 
 
 class Ratios:
-    """Sorted tables of log-likelihood ratios."""
-
-    def __init__(self, codes: pd.DataFrame, contexts: pd.DataFrame):
-        self.tables = [(t["code"].to_numpy(np.int64), t["ratio"].to_numpy(np.float32))
-                       for t in (codes.sort_values("code"), contexts.sort_values("code"))]
-
-    def __call__(self, codes: np.ndarray) -> np.ndarray:
-        out, left = np.zeros(len(codes)), np.arange(len(codes))
-        for (keys, ratios), wanted in zip(self.tables, (codes, codes >> 8)):
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, wanted[left]), len(keys) - 1)
-                hit = keys[at] == wanted[left]
-                out[left[hit]] = ratios[at[hit]]
-                left = left[~hit]
-        return out
-
-    def evidence(self, texts) -> np.ndarray:
-        """Mean over each text's words of what their log odds exceed MARGIN by, on a log scale."""
-        out = []
-        for plain in _chunks(texts):
-            words, number, counts = _distinct_words(plain)
-            code, word = letter_codes(words)
-            odds = np.bincount(word, self(code), int(number.max()) + 1 if len(number) else 0)
-            total = np.r_[0, np.cumsum(np.maximum(odds - MARGIN, 0)[number])]
-            ends = np.cumsum(counts)
-            out.append(np.log1p(1000 * (total[ends] - total[ends - counts]) / np.maximum(counts, 1)))
-        return np.concatenate(out) if out else np.zeros(0)
+    """Sorted table of the log-likelihood ratios of common expressions."""
 
+    def __init__(self, table: pd.DataFrame):
+        table = table.sort_values("code")
+        self.codes, self.ratios = table["code"].to_numpy(np.int64), table["ratio"].to_numpy(np.float64)
 
-def fit_scores(docs: DataFrame, labels: DataFrame) -> Column:
-    """Scores (0 to 1, higher: more likely toxic) of the column ``text`` of any table.
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the table, and whether the expression is there."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return at, self.codes[at] == codes
 
-    The models are fitted on the rows of ``docs`` (``doc_id``, ``text``) that
-    ``labels`` (``doc_id``, ``label``, 1: toxic) names.  A quarter of them, by a
-    hash of doc_id, only calibrates.  Without labels every score is about a half.
+    def measure(self, texts) -> pd.DataFrame:
+        """For each text its number of letters, the sum of the ratios that are here."""
+        out = []
+        for plain in _chunks(texts):
+            codes, length = letter_codes(plain)
+            at, here = self.find(codes)
+            ratios = np.where(here, self.ratios[at], 0.0) if len(self.ratios) else np.zeros(len(codes))
+            total, some, ends = np.zeros(len(length)), length > 0, np.cumsum(length)
+            if some.any():
+                total[some] = np.add.reduceat(ratios, (ends - length)[some])
+            out.append(pd.DataFrame({"letters": length, "total": total}))
+        return pd.concat(out) if out else pd.DataFrame({"letters": [], "total": []})
+
+
+def _with_evidence(docs: DataFrame, model) -> DataFrame:
+    """Add ``_raw``, the difference of the log-likelihoods by length; null for texts without words."""
+    @F.pandas_udf("letters long, total double")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return model.value.measure(texts)
+
+    measured = measure.asNondeterministic()("text")  # evaluated once, however often it is used
+    rows = docs.withColumn("_found", measured)
+    total = F.col("_found.total")
+    return rows.withColumn("_raw", F.when(F.col("_found.letters") > 0, total / F.col("_found.letters"))).select(
+        *docs.columns, "_raw")
+
+
+def add_scores(docs: DataFrame, labels: DataFrame, broadcast: int = BROADCAST) -> DataFrame:
+    """Add ``score`` (0 to 1, higher: more likely toxic) to ``docs``, which needs ``doc_id`` and ``text``.
+
+    The models are fitted on the rows that ``labels`` (``doc_id``, ``label``, 1:
+    toxic) names.  A quarter of them, by a hash of doc_id, only calibrates.
+    Without labels every score is about a half.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.drop("score")
     last = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    codes, contexts = log_ratios(count_letters(with_labels(docs, labels.where(~last))))
-    model = docs.sparkSession.sparkContext.broadcast(Ratios(codes.toPandas(), contexts.toPandas()))
-
-    @F.pandas_udf("double")
-    def measure(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.value.evidence(texts))
-
+    counts = checkpointed(count_letters(docs, with_labels(docs.select("doc_id", "text"), labels.where(~last))))
+    ratios = log_ratios(counts)
+    n = ratios.count()
+    common = ratios
+    if n > broadcast:
+        least = ratios.approxQuantile("n", [1 - broadcast / n], 0.1 * broadcast / n)[0]
+        common = ratios.where(F.col("n") > least)
+    model = docs.sparkSession.sparkContext.broadcast(Ratios(common.select("code", "ratio").toPandas()))
     calibration = Calibration.fit(checkpointed(
-        with_labels(docs, labels.where(last)).select(measure("text").alias("raw"), "label")))
+        _with_evidence(with_labels(docs.select("doc_id", "text"), labels.where(last)), model)
+        .where("_raw is not null").select(F.col("_raw").alias("raw"), "label")))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(calibration(model.value.evidence(texts)))
+    def calibrated(raw: pd.Series) -> pd.Series:
+        return pd.Series(calibration(raw.to_numpy(float)))
 
-    return score("text")
+    # texts without words get the score of the most harmless
+    return _with_evidence(docs, model).withColumn(
+        "score", calibrated(F.coalesce("_raw", F.lit(float(calibration.low))))).drop("_raw")
