@@ -11,7 +11,7 @@ Isotonic regression on labels that the models did not see turns this into
 probabilities, and so finds where toxic text begins.
 
 Each different expression (a letter with its context) of all texts is judged
-once.  The common ones are broadcast; the others do not count.
+once.  Common ones are broadcast, the others joined to the texts that hold them.
 
 Null and empty texts have no evidence and get the score of harmless text.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.labels import Calibration, with_labels
+from tierline.llm.skew import join_facts
 from tierline.llm.words import plain_bytes
 from tierline.session import checkpointed
 
@@ -33,7 +34,7 @@ from tierline.session import checkpointed
 ORDER, SHARED = 6, 3
 #: What Kneser-Ney smoothing takes off each count.
 DISCOUNT = 0.75
-#: About so many of the most common expressions are broadcast.  The others do not count.
+#: About so many of the most common expressions are broadcast.  All others are joined by a shuffle.
 BROADCAST = 2_000_000
 
 _CHUNK = 2_000_000
@@ -142,7 +143,7 @@ class Ratios:
         return at, self.codes[at] == codes
 
     def measure(self, texts) -> pd.DataFrame:
-        """For each text its number of letters, the sum of the ratios that are here."""
+        """For each text its number of letters, the sum of the ratios that are here, and all other expressions."""
         out = []
         for plain in _chunks(texts):
             codes, length = letter_codes(plain)
@@ -151,19 +152,30 @@ class Ratios:
             total, some, ends = np.zeros(len(length)), length > 0, np.cumsum(length)
             if some.any():
                 total[some] = np.add.reduceat(ratios, (ends - length)[some])
-            out.append(pd.DataFrame({"letters": length, "total": total}))
-        return pd.concat(out) if out else pd.DataFrame({"letters": [], "total": []})
+            others = np.flatnonzero(~here)
+            upto = np.searchsorted(others, ends)
+            out.append(pd.DataFrame({"letters": length, "total": total,
+                                     "others": np.split(codes[others], upto[:-1])}))
+        return pd.concat(out) if out else pd.DataFrame({"letters": [], "total": [], "others": []})
 
 
-def _with_evidence(docs: DataFrame, model) -> DataFrame:
+def _with_evidence(docs: DataFrame, model, others: DataFrame | None) -> DataFrame:
     """Add ``_raw``, the difference of the log-likelihoods by length; null for texts without words."""
-    @F.pandas_udf("letters long, total double")
+    @F.pandas_udf("letters long, total double, others array<long>")
     def measure(texts: pd.Series) -> pd.DataFrame:
         return model.value.measure(texts)
 
     measured = measure.asNondeterministic()("text")  # evaluated once, however often it is used
-    rows = docs.withColumn("_found", measured)
+    rows = docs.withColumns({"_content": F.xxhash64("text"), "_found": measured})
     total = F.col("_found.total")
+    if others is not None:
+        held = (docs.select(F.xxhash64("text").alias("_content"), measured.alias("_found"))
+                .select("_content", F.posexplode("_found.others").alias("place", "code")))
+        copies = F.sum((F.col("place") == 0).cast("long"))
+        facts = held.join(others, "code").groupBy("_content").agg(
+            copies.alias("copies"), (F.sum("ratio") / copies).alias("_more"))
+        rows = join_facts(rows.withColumn("_found", F.struct("_found.letters", "_found.total")), facts, "_content", "copies")
+        total = total + F.coalesce("_more", F.lit(0.0))
     return rows.withColumn("_raw", F.when(F.col("_found.letters") > 0, total / F.col("_found.letters"))).select(
         *docs.columns, "_raw")
 
@@ -179,14 +191,14 @@ def add_scores(docs: DataFrame, labels: DataFrame, broadcast: int = BROADCAST) -
     last = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     counts = checkpointed(count_letters(docs, with_labels(docs.select("doc_id", "text"), labels.where(~last))))
     ratios = log_ratios(counts)
-    n = ratios.count()
+    n, others = ratios.count(), None
     common = ratios
     if n > broadcast:
         least = ratios.approxQuantile("n", [1 - broadcast / n], 0.1 * broadcast / n)[0]
-        common = ratios.where(F.col("n") > least)
+        common, others = ratios.where(F.col("n") > least), ratios.where(F.col("n") <= least).select("code", "ratio")
     model = docs.sparkSession.sparkContext.broadcast(Ratios(common.select("code", "ratio").toPandas()))
     calibration = Calibration.fit(checkpointed(
-        _with_evidence(with_labels(docs.select("doc_id", "text"), labels.where(last)), model)
+        _with_evidence(with_labels(docs.select("doc_id", "text"), labels.where(last)), model, others)
         .where("_raw is not null").select(F.col("_raw").alias("raw"), "label")))
 
     @F.pandas_udf("double")
@@ -194,5 +206,5 @@ def add_scores(docs: DataFrame, labels: DataFrame, broadcast: int = BROADCAST) -
         return pd.Series(calibration(raw.to_numpy(float)))
 
     # texts without words get the score of the most harmless
-    return _with_evidence(docs, model).withColumn(
+    return _with_evidence(docs, model, others).withColumn(
         "score", calibrated(F.coalesce("_raw", F.lit(float(calibration.low))))).drop("_raw")
