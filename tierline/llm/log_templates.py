@@ -1,14 +1,18 @@
 """Line deduplication with a log-template tree.
 
 Lines are parsed as a log parser does: down a tree of fixed depth, by the number
-of their words and then by their leading words, to a template in which variable
-fields (words with a digit: dates, counts, ids, addresses) are generalised.  A
-template that occurs in several documents is boilerplate.  Its lines stay in the
-first of them, by ``doc_id``, and are dropped from the others.
-
-Everything is built from Spark's own functions; texts move once, and only if
-they lose lines.  Lines under ``MIN_WORDS`` words always stay: they repeat by
-chance.  Repeats within one document stay as well.  A null text stays null.
+of their words and then by their leading words, to a leaf.  Words with a digit
+(dates, counts, ids, addresses) are variable fields.  So are words that few of a
+leaf's lines have in their place, such as names.  What remains is the template.
+A line with too little constant wording for one, such as a row of numbers, is
+compared by its exact text.
+
+A template or text that occurs in several documents is boilerplate.  Its lines
+stay in the first of them, by ``doc_id``, and are dropped from the others.  Short
+ones repeat by chance and must stand in more documents.
+
+Everything is built from Spark's own functions; whole texts move once, and only
+if they lose lines.  Repeats within one document stay.  A null text stays null.
 Rows without ``doc_id`` count as later than all others.
 """
 
@@ -18,30 +22,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.skew import join_facts
+from tierline.session import checkpointed
 
-LEADING_WORDS = 3
-MIN_WORDS = 3
+LEADING_WORDS = 2
 FIELD = "<*>"
+#: Constant words that a template has at least; they are also half of its words or more.
+CONSTANT_WORDS = 3
+#: Share of a leaf's lines that have a constant word in its place.
+CONSTANT_SHARE = 0.1
+#: Lines of fewer characters are boilerplate only if so many documents have them.
+SHORT_CHARS, SHORT_DOCUMENTS = 15, 10
 
 
-def template(line: Column) -> Column:
+def mask(line: Column) -> Column:
     """The line with each word that holds a digit generalised."""
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
 
 
-def tree_path(line: Column, leading: int = LEADING_WORDS) -> Column:
-    """Where the tree files a line: number of words, leading words, template; the last two as hashes."""
-    words = F.split(F.trim(template(line)), r"\s+")
-    return F.struct(F.size(words).alias("words"),
-                    F.xxhash64(F.array_join(F.slice(words, 1, leading), " ")).alias("leading"),
-                    F.xxhash64(F.array_join(words, " ")).alias("template"))
-
-
 def _lines(text: str = "text") -> Column:
     return F.split(F.col(text), "\n", -1)
 
 
-def drop_recurring_lines(docs: DataFrame, leading: int = LEADING_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
+def _words() -> Column:
+    return F.split("masked", r"\s+")
+
+
+def _leaf(leading: int) -> Column:
+    """Where the tree files a line: number of words and leading words."""
+    return F.xxhash64(F.size(_words()), F.array_join(F.slice(_words(), 1, leading), " "))
+
+
+def line_keys(lines: DataFrame, leading: int = LEADING_WORDS) -> DataFrame:
+    """The template, or else the exact text, of each of ``lines`` as a hash (``key``).
+
+    ``lines`` has ``doc``, ``value`` without blanks around it, and any others.
+    Lines whose leaf no second document has are left out: nothing is like them.
+    """
+    others = [c for c in lines.columns if c != "value"]
+    lines = lines.select(*others, F.xxhash64("value").alias("exact"), F.length("value").alias("chars"),
+                         mask(F.col("value")).alias("masked")).withColumn("leaf", _leaf(leading))
+    leaves = (lines.groupBy("leaf").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"))
+              .where("first < last").select("leaf", "n", F.col("n").alias("lines")))
+    lines = checkpointed(join_facts(lines, leaves, "leaf", "n", "inner"))
+    place = F.xxhash64("at", "word")
+    constant = (lines.select("leaf", "lines", "doc", F.posexplode(_words()).alias("at", "word")).where(F.col("word") != FIELD)
+                .groupBy("leaf", "lines", place.alias("place"))
+                .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"))
+                .where((F.col("first") < F.col("last")) & (F.col("n") >= CONSTANT_SHARE * F.col("lines")))
+                .groupBy("leaf").agg(F.max("lines").alias("n"), F.collect_list("place").alias("constant")))
+    words = F.transform(_words(), lambda w, i: F.when(F.array_contains("constant", F.xxhash64(i, w)), w).otherwise(FIELD))
+    n = F.size(F.filter("template", lambda w: w != FIELD))
+    whole = (n >= CONSTANT_WORDS) & (2 * n >= F.size("template"))
+    return (join_facts(lines, constant, "leaf", "n").withColumn("template", words)
+            .select(*others, "chars", F.when(whole, F.xxhash64(F.array_join("template", " "))).otherwise(F.col("exact")).alias("key")))
+
+
+def drop_recurring_lines(docs: DataFrame, leading: int = LEADING_WORDS) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) without lines that an earlier document has.
 
     Adds ``n_lines`` and ``n_dropped``, which replace columns of these names.
@@ -50,12 +86,14 @@ def drop_recurring_lines(docs: DataFrame, leading: int = LEADING_WORDS, min_word
     content = F.xxhash64("text")  # tells rows apart that share a doc_id
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     lines = (docs.select(order.alias("doc"), content.alias("content"), F.posexplode(_lines()).alias("line", "value"))
-             .select("doc", "content", "line", tree_path(F.col("value"), leading).alias("path"))
-             .where(F.col("path.words") >= min_words))
-    recurring = (lines.groupBy("path").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
-                                           F.count("*").alias("n"))
-                 .where("first < last").drop("last"))
-    dropped = (join_facts(lines, recurring, "path", "n").where("doc > first")
+             .withColumn("value", F.regexp_replace("value", r"^\s+|\s+$", "")).where("value != ''"))
+    lines = checkpointed(line_keys(lines, leading))
+    recurring = (lines.groupBy("key", "doc").agg(F.count("*").alias("n"), F.max("chars").alias("chars"))
+                 .groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("documents"),
+                                     F.sum("n").alias("n"), F.max("chars").alias("chars"))
+                 .where((F.col("documents") >= F.when(F.col("chars") < SHORT_CHARS, SHORT_DOCUMENTS).otherwise(2)))
+                 .select("key", "first", "n"))
+    dropped = (join_facts(lines, recurring, "key", "n").where("doc > first")
                .groupBy("doc", "content").agg(F.collect_set("line").alias("_dropped")))
     all_lines = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(all_lines, F.col("_dropped")), lambda i: F.get("_lines", i))
