@@ -28,7 +28,7 @@ WINDOW = 10
 #: several passes, so neither the driver nor a task ever holds more than this.
 PACK_BYTES = 8_000_000
 
-_HITS = "array<struct<start: long, end: long, item: string>>"
+_HITS = "array<struct<start: long, end: long, item: string, first_char: long, end_char: long>>"
 
 
 def windows(text: str | None, size: int = WINDOW) -> list[str]:
@@ -74,6 +74,15 @@ def word_offsets(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return point[edges[::2]], point[edges[1::2]]
 
 
+def _hits(text: str | None, found: list[tuple[int, int, tuple]]) -> list[dict]:
+    """An entry for each match and item, with its place in words and in code points."""
+    if not found:
+        return []
+    begins, ends = word_offsets(text)
+    return [{"start": a, "end": b, "item": i, "first_char": int(begins[a]), "end_char": int(ends[b - 1])}
+            for a, b, ids in found for i in ids or [None]]
+
+
 def _packs(benchmark: DataFrame, pack_bytes: int) -> Iterator[list[tuple[str | None, str | None]]]:
     """The items in groups of bounded size, one at a time."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").distinct()
@@ -91,7 +100,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = WIND
     ``benchmark`` has ``item_id`` and ``text``.  New columns, which replace
     columns of the same names: ``n_words``; ``hits``, one entry for each place of
     a pattern and each item that has it, with the first word and the word after
-    the last, counted from 0.
+    the last, counted from 0, and the same place in code points of ``text``
+    (``first_char``, ``end_char``).
     """
     spark = docs.sparkSession
     out = docs.drop("n_words", "hits")
@@ -106,8 +116,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = WIND
                 rows = [scan(t, automaton) for t in texts]
                 yield pd.DataFrame({
                     "n_words": [n for n, _ in rows],
-                    "hits": [[{"start": a, "end": b, "item": i} for a, b, ids in found for i in ids or [None]]
-                             for _, found in rows]})
+                    "hits": [_hits(t, found) for t, (_, found) in zip(texts, rows)]})
 
         found = look.asNondeterministic()("text")  # evaluated once, however often it is used
         if done is None:
