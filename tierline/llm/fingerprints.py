@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.llm.skew import join_facts
 from tierline.llm.words import SHINGLE_WORDS, minhash, plain_bytes, shingles, word_hashes
 from tierline.session import checkpointed
 
@@ -60,12 +61,16 @@ def add_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs of different texts (``a``, ``b``: their fingerprints' smallest doc_ids) and their ``similarity``.
+    """Pairs of documents (``a``, ``b``) and their ``similarity``.
 
-    Copies are folded into their first document before pairs are made.
+    Each text is compared once, for its smallest doc_id.  Every other document
+    with the same text is a pair with that one, at a similarity of 1.
     """
-    one = checkpointed(add_fingerprints(docs.where("doc_id is not null and text is not null")
-                                        .groupBy("text").agg(F.min("doc_id").alias("doc_id"))))
+    docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    one = checkpointed(add_fingerprints(docs.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))))
+    first = one.where("n > 1").select(F.xxhash64("text").alias("content"), F.col("doc_id").alias("a"), "n")
+    copies = (join_facts(docs.select(F.col("doc_id").alias("b"), F.xxhash64("text").alias("content")), first, "content", "n", "inner")
+              .where("a < b").select("a", "b", F.lit(1.0).alias("similarity")).distinct())
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(
         i.alias("band"), F.substring("fingerprint", i * (4 * ROWS) + 1, F.lit(4 * ROWS)).alias("value")))
     banded = one.select("doc_id", F.explode(band).alias("b")).select("doc_id", "b.*")
@@ -79,7 +84,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
     text = one.select("doc_id", "text")
     return (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-            .select("a", "b", jaccard("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= threshold))
+            .select("a", "b", jaccard("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= threshold)
+            .union(copies))
 
 
 def with_next(docs: DataFrame, compare, schema: str) -> DataFrame:
