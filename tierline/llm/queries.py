@@ -15,11 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import (decontamination, fingerprints, jaccard_join, licenses, log_templates, mixing, quality,
-                          secret_ledger, token_files, toxicity)
+from tierline.llm import (decontamination, fingerprints, jaccard_join, licenses, log_templates, mixing, packing,
+                          quality, secret_ledger, token_alignment, token_files, toxicity, vector_codes)
 from tierline.session import fresh_path
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_DIGEST = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -27,6 +28,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
@@ -133,5 +138,33 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from the token files."""
     out = fresh_path(spark, "token-files")
     shards = token_files.write_token_files(_table(spark, root, "documents"), out,
-                                           os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+                                           _tokenizer(TOKENIZER))
     return token_files.read_tokens(shards, out, token_digest, TOKEN_DIGEST)
+
+
+def vector_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen-byte code of every embedding, and how much the codes lose by vector and by label."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress(vectors)
+    lost = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    entries = ",".join(str(x) for part in codebooks for entry in part for x in entry.tolist())
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def token_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligned = token_alignment.align(_table(spark, root, "documents"), _tokenizer(BYTE_TOKENIZER), _tokenizer(PIECE_TOKENIZER))
+    path = fresh_path(spark, "aligned-tokens")
+    (aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+     .write.option("compression", "zstd").parquet(path))
+    aligned = spark.read.parquet(path)
+    return token_alignment.add_agreement(aligned, token_alignment.count_pairs(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where every part of every document lies in the training sequences."""
+    pieces = packing.pack(_table(spark, root, "documents"), _tokenizer(BYTE_TOKENIZER), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
