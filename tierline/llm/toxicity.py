@@ -1,14 +1,16 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-Two models, of toxic and of ordinary text, give the likelihood of each letter of
-a text after the letters before it, also across words.  Each backs off through
-ever shorter contexts of its own class, and at last to one that both share, whose
-Kneser-Ney counts (in how many different contexts was it seen) come from all
-labelled text; so inflected and compound forms share what their stems show.
-
-The difference of a text's two log-likelihoods is divided by its length.
-Isotonic regression on labels that the models did not see turns this into
-probabilities, and so finds where toxic text begins.
+Two models give the likelihood of each letter of a text after the letters before it,
+also across words.  Toxic text is mostly ordinary text, so only its rare expressions tell
+the two apart.  The ordinary model has the counts of ordinary text; the toxic one shares
+them and adds those of toxic text.  Where toxic text has nothing of its own, both thus
+agree, and chance gaps in its smaller sample count for nothing.  Each backs off through
+ever shorter contexts by Kneser-Ney counts (after how many different letters was it
+seen); so inflected and compound forms share what their stems show.
+
+The difference of a text's two log-likelihoods is divided by the square root of its
+length, by which chance differences grow.  Isotonic regression on labels that the models
+did not see turns this into probabilities, and so finds where toxic text begins.
 
 Each different expression (a letter with its context) of all texts is judged
 once.  Common ones are broadcast, the others joined to the texts that hold them.
@@ -30,12 +32,12 @@ from tierline.llm.skew import join_facts
 from tierline.llm.words import plain_bytes
 from tierline.session import checkpointed
 
-#: Bytes in a context and its letter, at most 7, and in the shortest one, which both classes share.
-ORDER, SHARED = 6, 3
-#: What Kneser-Ney smoothing takes off each count.
-DISCOUNT = 0.75
+#: Bytes in a context and its letter, at most 7.
+ORDER = 5
+#: What Kneser-Ney smoothing takes off each count, and what counts of toxic text lose before they are added.
+DISCOUNT, CHANCE = 0.75, 1
 #: About so many of the most common expressions are broadcast.  All others are joined by a shuffle.
-BROADCAST = 2_000_000
+BROADCAST = 500_000
 
 _CHUNK = 2_000_000
 
@@ -98,34 +100,26 @@ def log_ratios(counts: DataFrame) -> DataFrame:
 
     The last two say how often it was seen in labelled text, which may be never.
     """
-    seen = lambda c: F.sum((F.col(c) > 0).cast("long"))
-    # the shared model: in how many contexts was the letter seen after the shorter one
-    known = (F.col("toxic") + F.col("ordinary") > 0).cast("long")
-    shared = counts.groupBy(_last(SHARED).alias("code")).agg(F.sum(known).alias("times"))
-    before = shared.groupBy(F.shiftright("code", 8).alias("context")).agg(
-        F.sum("times").alias("n"), seen("times").alias("k"))
-    p = F.when(F.col("n") > 0, (F.greatest(F.col("times") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("k") / 256)
-               / F.col("n")).otherwise(1 / 256)
-    model = (shared.withColumn("context", F.shiftright("code", 8)).join(before, "context")
-             .select(F.col("code").alias("shorter"), p.alias("p_toxic"), p.alias("p_ordinary")))
-
-    def likelihood(kind: str) -> Column:  # what discounting leaves goes to the shorter context; all of it in an unseen one
-        n, k, shorter = F.col(f"n_{kind}"), F.col(f"k_{kind}"), F.col(f"p_{kind}")
-        own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0))
-        return F.when(n > 0, (own + DISCOUNT * k * shorter) / n).otherwise(shorter)
-
-    context = Window.partitionBy("context")
-    for size in range(SHARED + 1, ORDER + 1):
-        rows = counts if size == ORDER else counts.groupBy(_last(size).alias("code")).agg(
-            *(F.sum(c).alias(c) for c in ("n", "toxic", "ordinary")))
-        rows = rows.withColumns({"context": F.shiftright("code", 8), "shorter": _last(size - 1)}).select("*", *(
-            x for c in ("toxic", "ordinary")
-            for x in (F.sum(c).over(context).alias(f"n_{c}"), seen(c).over(context).alias(f"k_{c}"))))
-        model = checkpointed(rows.join(model, "shorter").select(  # the next length reads it
-            "code", "n", likelihood("toxic").alias("p_toxic"), likelihood("ordinary").alias("p_ordinary")))
-        if size < ORDER:
-            model = model.drop("n").withColumnRenamed("code", "shorter")
-    return model.select("code", "n", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("ratio"))
+    counts = counts.select("code", "n", F.col("ordinary").alias("c_ordinary"), (
+        F.col("ordinary") + F.greatest(F.col("toxic") - CHANCE, F.lit(0))).alias("c_toxic"))
+    kinds, model = ("toxic", "ordinary"), None
+    for size in range(1, ORDER + 1):
+        rows = counts
+        if size < ORDER:  # a shorter one counts once for each letter that was seen before it
+            rows = (counts.groupBy(_last(size + 1).alias("code")).agg(*(F.max((F.col(f"c_{k}") > 0).cast("long")).alias(f"c_{k}") for k in kinds))
+                    .groupBy(_last(size).alias("code")).agg(*(F.sum(f"c_{k}").alias(f"c_{k}") for k in kinds)))
+        context = Window.partitionBy("context")
+        rows = rows.withColumns({"context": F.shiftright("code", 8), "shorter": _last(size - 1)}).withColumns(
+            {f"n_{k}": F.sum(f"c_{k}").over(context) for k in kinds}
+            | {f"left_{k}": F.sum(F.least(F.col(f"c_{k}"), F.lit(DISCOUNT))).over(context) for k in kinds})
+        rows = (rows.withColumns({f"p_{k}": F.lit(1 / 256) for k in kinds}) if model is None
+                else rows.join(model.withColumnRenamed("code", "shorter"), "shorter"))
+        # what discounting leaves goes to the shorter context; all of it in an unseen one
+        likelihood = lambda k: F.when(F.col(f"n_{k}") > 0, (
+            F.greatest(F.col(f"c_{k}") - DISCOUNT, F.lit(0.0)) + F.col(f"left_{k}") * F.col(f"p_{k}")) / F.col(f"n_{k}")
+            ).otherwise(F.col(f"p_{k}"))
+        model = rows.select("code", *(["n"] if size == ORDER else []), *(likelihood(k).alias(f"p_{k}") for k in kinds))
+    return checkpointed(model.select("code", "n", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("ratio")))
 
 
 class Ratios:
@@ -160,7 +154,7 @@ class Ratios:
 
 
 def _with_evidence(docs: DataFrame, model, others: DataFrame | None) -> DataFrame:
-    """Add ``_raw``, the difference of the log-likelihoods by length; null for texts without words."""
+    """Add ``_raw``, the length-normalised difference of the log-likelihoods; null for texts without words."""
     @F.pandas_udf("letters long, total double, others array<long>")
     def measure(texts: pd.Series) -> pd.DataFrame:
         return model.value.measure(texts)
@@ -176,7 +170,7 @@ def _with_evidence(docs: DataFrame, model, others: DataFrame | None) -> DataFram
             copies.alias("copies"), (F.sum("ratio") / copies).alias("_more"))
         rows = join_facts(rows.withColumn("_found", F.struct("_found.letters", "_found.total")), facts, "_content", "copies")
         total = total + F.coalesce("_more", F.lit(0.0))
-    return rows.withColumn("_raw", F.when(F.col("_found.letters") > 0, total / F.col("_found.letters"))).select(
+    return rows.withColumn("_raw", F.when(F.col("_found.letters") > 0, total / F.sqrt("_found.letters"))).select(
         *docs.columns, "_raw")
 
 
