@@ -1,15 +1,17 @@
 """Line deduplication with a log-template tree.
 
-Lines are parsed as a log parser does: down a tree of fixed depth, by the number
-of their words and then by their leading words, to a leaf.  Words with a digit
-(dates, counts, ids, addresses) are variable fields.  So are words that few of a
-leaf's lines have in their place, such as names.  What remains is the template.
-A line with too little constant wording for one, such as a row of numbers, is
-compared by its exact text.
+Words with a digit (dates, counts, ids, addresses) are variable fields.  A line that two
+documents have, apart from such fields, is boilerplate.  A line with too little constant
+wording for this, such as a row of numbers, is compared by its exact text.
 
-A template or text that occurs in several documents is boilerplate.  Its lines
-stay in the first of them, by ``doc_id``, and are dropped from the others.  Short
-ones repeat by chance and must stand in more documents.
+Lines can also differ in other words, such as names.  To find these, lines are parsed as
+a log parser does: down a tree of fixed depth, by the number of their words and then by
+their leading words, to a leaf.  In a leaf, words that few of its lines have in their
+place are variable too.  Such a template is boilerplate only if many documents have it:
+two sentences that begin alike are no evidence.
+
+Boilerplate stays in the first document that has it, by ``doc_id``, and is dropped from
+the others.  Short lines repeat by chance and must stand in more documents.
 
 Everything is built from Spark's own functions; whole texts move once, and only
 if they lose lines.  Repeats within one document stay.  A null text stays null.
@@ -30,8 +32,10 @@ FIELD = "<*>"
 CONSTANT_WORDS = 3
 #: Share of a leaf's lines that have a constant word in its place.
 CONSTANT_SHARE = 0.1
-#: Lines of fewer characters are boilerplate only if so many documents have them.
-SHORT_CHARS, SHORT_DOCUMENTS = 15, 10
+#: Templates with variable words, and lines of fewer characters, are boilerplate only if so many documents have them.
+MANY_DOCUMENTS, SHORT_CHARS = 10, 15
+#: Up to so many leaves are broadcast to the lines; beyond that they are joined by a shuffle.
+BROADCAST = 500_000
 
 
 def mask(line: Column) -> Column:
@@ -43,38 +47,44 @@ def _lines(text: str = "text") -> Column:
     return F.split(F.col(text), "\n", -1)
 
 
-def _words() -> Column:
-    return F.split("masked", r"\s+")
-
-
-def _leaf(leading: int) -> Column:
-    """Where the tree files a line: number of words and leading words."""
-    return F.xxhash64(F.size(_words()), F.array_join(F.slice(_words(), 1, leading), " "))
+def _split(docs: DataFrame, order: Column, content: Column, leading: int) -> DataFrame:
+    """All lines that aren't blank, with their masked text and where the tree files them (``leaf``)."""
+    masked = F.col("masked")
+    n_fields = (F.length("masked") - F.length(F.replace(masked, F.lit(FIELD), F.lit("")))) / len(FIELD)
+    n_words = F.length("masked") - F.length(F.replace(masked, F.lit(" "), F.lit(""))) + 1
+    return (docs.select(order.alias("doc"), content.alias("content"), F.posexplode(_lines()).alias("line", "value"))
+            .withColumn("value", F.btrim("value", F.lit(" \t\r\f\v"))).where("value != ''")
+            .withColumn("masked", mask(F.col("value"))).withColumn("n_words", n_words)
+            .withColumn("whole", (n_words - n_fields >= CONSTANT_WORDS) & (2 * n_fields <= n_words))
+            .withColumn("leaf", F.xxhash64("n_words", F.substring_index("masked", " ", leading))))
 
 
-def line_keys(lines: DataFrame, leading: int = LEADING_WORDS) -> DataFrame:
-    """The template, or else the exact text, of each of ``lines`` as a hash (``key``).
-
-    ``lines`` has ``doc``, ``value`` without blanks around it, and any others.
-    Lines whose leaf no second document has are left out: nothing is like them.
-    """
-    others = [c for c in lines.columns if c != "value"]
-    lines = lines.select(*others, F.xxhash64("value").alias("exact"), F.length("value").alias("chars"),
-                         mask(F.col("value")).alias("masked")).withColumn("leaf", _leaf(leading))
-    leaves = (lines.groupBy("leaf").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"))
-              .where("first < last").select("leaf", "n", F.col("n").alias("lines")))
-    lines = checkpointed(join_facts(lines, leaves, "leaf", "n", "inner"))
-    place = F.xxhash64("at", "word")
-    constant = (lines.select("leaf", "lines", "doc", F.posexplode(_words()).alias("at", "word")).where(F.col("word") != FIELD)
-                .groupBy("leaf", "lines", place.alias("place"))
-                .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"))
-                .where((F.col("first") < F.col("last")) & (F.col("n") >= CONSTANT_SHARE * F.col("lines")))
+def _later_lines(lines: DataFrame, least: Column) -> DataFrame:
+    """``lines`` whose ``key`` an earlier document has, if ``least`` documents have it in all."""
+    recurring = (lines.groupBy("key", "doc").agg(F.count("*").alias("n"), F.max("chars").alias("chars"))
+                 .groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("documents"),
+                                     F.sum("n").alias("n"), F.max("chars").alias("chars"))
+                 .where(F.col("documents") >= least).select("key", "first", "n"))
+    return join_facts(lines, recurring, "key", "n", "inner").where("doc > first").select("doc", "content", "line")
+
+
+def _templates(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``lines`` of ``leaves`` (``leaf``, ``n``) with their template's hash as ``key``, if it has enough constant words."""
+    leaves = checkpointed(leaves)
+    if leaves.count() <= BROADCAST:
+        lines = lines.join(F.broadcast(leaves.withColumnRenamed("n", "lines")), "leaf")
+    else:
+        lines = join_facts(lines, leaves.withColumn("lines", F.col("n")), "leaf", "n", "inner")
+    places = F.transform(F.split("masked", " "), lambda w, i: F.when(w != FIELD, F.xxhash64(i, w)))
+    lines = checkpointed(lines.select("doc", "content", "line", "chars", "leaf", "lines", "n_words",
+                                      F.array_compact(places).alias("places")))
+    constant = (lines.select("leaf", "lines", F.explode("places").alias("place")).groupBy("leaf", "place")
+                .agg(F.count("*").alias("n"), F.first("lines").alias("lines")).where(F.col("n") >= CONSTANT_SHARE * F.col("lines"))
                 .groupBy("leaf").agg(F.max("lines").alias("n"), F.collect_list("place").alias("constant")))
-    words = F.transform(_words(), lambda w, i: F.when(F.array_contains("constant", F.xxhash64(i, w)), w).otherwise(FIELD))
-    n = F.size(F.filter("template", lambda w: w != FIELD))
-    whole = (n >= CONSTANT_WORDS) & (2 * n >= F.size("template"))
-    return (join_facts(lines, constant, "leaf", "n").withColumn("template", words)
-            .select(*others, "chars", F.when(whole, F.xxhash64(F.array_join("template", " "))).otherwise(F.col("exact")).alias("key")))
+    kept = F.array_intersect("places", "constant")
+    return (join_facts(lines, constant, "leaf", "n", "inner").withColumn("kept", kept)
+            .where((F.size("kept") >= CONSTANT_WORDS) & (2 * F.size("kept") >= F.col("n_words")))
+            .select("doc", "content", "line", "chars", F.xxhash64("leaf", "kept").alias("key")))
 
 
 def drop_recurring_lines(docs: DataFrame, leading: int = LEADING_WORDS) -> DataFrame:
@@ -85,16 +95,16 @@ def drop_recurring_lines(docs: DataFrame, leading: int = LEADING_WORDS) -> DataF
     docs = docs.drop("n_lines", "n_dropped")
     content = F.xxhash64("text")  # tells rows apart that share a doc_id
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    lines = (docs.select(order.alias("doc"), content.alias("content"), F.posexplode(_lines()).alias("line", "value"))
-             .withColumn("value", F.regexp_replace("value", r"^\s+|\s+$", "")).where("value != ''"))
-    lines = checkpointed(line_keys(lines, leading))
-    recurring = (lines.groupBy("key", "doc").agg(F.count("*").alias("n"), F.max("chars").alias("chars"))
-                 .groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("documents"),
-                                     F.sum("n").alias("n"), F.max("chars").alias("chars"))
-                 .where((F.col("documents") >= F.when(F.col("chars") < SHORT_CHARS, SHORT_DOCUMENTS).otherwise(2)))
-                 .select("key", "first", "n"))
-    dropped = (join_facts(lines, recurring, "key", "n").where("doc > first")
-               .groupBy("doc", "content").agg(F.collect_set("line").alias("_dropped")))
+    split = _split(docs, order, content, leading)
+    lines = checkpointed(split.select(
+        "doc", "content", "line", F.length("value").alias("chars"), "leaf",
+        F.when(F.col("whole"), F.xxhash64("masked")).otherwise(F.xxhash64("value", F.lit(0))).alias("key")))
+    equal = _later_lines(lines, F.when(F.col("chars") < SHORT_CHARS, MANY_DOCUMENTS).otherwise(2))
+    leaves = (lines.groupBy("leaf", "doc").agg(F.count("*").alias("n")).groupBy("leaf")
+              .agg(F.count("*").alias("documents"), F.sum("n").alias("n"))
+              .where(F.col("documents") >= MANY_DOCUMENTS).select("leaf", "n"))
+    similar = _later_lines(_templates(split.withColumn("chars", F.length("value")), leaves), F.lit(MANY_DOCUMENTS))
+    dropped = equal.union(similar).groupBy("doc", "content").agg(F.collect_set("line").alias("_dropped"))
     all_lines = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(all_lines, F.col("_dropped")), lambda i: F.get("_lines", i))
     joined = (docs.withColumns({"_doc": order, "_content": content})
