@@ -39,7 +39,7 @@ DISCOUNT, CHANCE = 0.75, 1
 #: About so many of the most common expressions are broadcast.  All others are joined by a shuffle.
 BROADCAST = 500_000
 
-_CHUNK = 2_000_000
+_CHUNK = 400_000
 
 
 def _chunks(texts) -> Iterator[list[bytes]]:
