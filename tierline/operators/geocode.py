@@ -9,10 +9,12 @@ Spatial joins are expressed as equi-joins on grid cells:
   as higher-order-function expressions (crossing number, edge distance).
 
 A ring within the search radius of a point always shares the point's cell,
-so the candidate set is complete and the result exact.  The ring table is a
-fixed-size dimension, broadcast after a row-count check, so the points (which
-grow with the data) are never shuffled for the join.  Points are rounded and
+so the candidate set is complete and the result exact.  Points are rounded and
 deduplicated before any geometry.
+
+Most points need no geometry at all: ``cell_cover`` lists the small cells that no
+boundary runs through, with the area around them.  Only points in the other cells
+are tested against edges.
 """
 
 from __future__ import annotations
@@ -27,8 +29,11 @@ from tierline.config import (ABROAD, COORD_DECIMALS, LAT_RANGE, LON_RANGE, NEARE
                              PROVINCE_MAX_DISTANCE)
 from tierline.functions.geometry import (edge_crosses, edge_distance, edge_on, point_distance,
                                          ring_area_centroid, ring_bounds, ring_edge_rows)
+from tierline.session import checkpointed
 
 DEFAULT_CELL = 0.25
+#: Small cells along the side of a grid cell; a power of two keeps their borders exact.
+COVER_PARTS = 16
 TOWN_PREFIX_DEFAULT = "thị xã "
 
 
@@ -138,6 +143,43 @@ def ring_tests(pairs: DataFrame, edges: DataFrame, keys: list[str],
         "_on", "_cross")
 
 
+def _spread(rows: DataFrame, x: tuple[Column, Column], y: tuple[Column, Column], cell: float) -> DataFrame:
+    """A row for each cell (``gx``, ``gy``) that the box from ``x`` and ``y`` reaches."""
+    return (rows.withColumn("gx", F.explode(F.sequence(_cell(x[0], cell), _cell(x[1], cell))))
+            .withColumn("gy", F.explode(F.sequence(_cell(y[0], cell), _cell(y[1], cell)))))
+
+
+def cell_cover(rings: DataFrame, cell: float) -> DataFrame:
+    """Cells that lie wholly inside an area and on no boundary.
+
+    Returns ``gx``, ``gy``, the smallest ``area_id`` around the cell, and in how many
+    areas it lies (``n_areas``; more than one where areas overlap).  A cell has its
+    lower borders, not its upper ones.
+    """
+    edges = ring_edges(rings)
+    ax, ay, bx, by = (F.col(c) for c in ("ax", "ay", "bx", "by"))
+    west, south = F.col("gx") * cell, F.col("gy") * cell
+    side = lambda x, y: (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+    corners = [side(west + dx, south + dy) for dx in (0, cell) for dy in (0, cell)]
+    crossed = (_spread(edges, (F.least(ax, bx), F.greatest(ax, bx)), (F.least(ay, by), F.greatest(ay, by)), cell)
+               .where((F.least(*corners) <= 1e-12) & (F.greatest(*corners) >= -1e-12)).select("gx", "gy").distinct())
+    box = rings.select("area_id", ring_bounds(F.col("ring")).alias("b"))
+    inner = (_spread(box, (F.col("b.min_x"), F.col("b.max_x")), (F.col("b.min_y"), F.col("b.max_y")), cell).drop("b")
+             .join(crossed, ["gx", "gy"], "left_anti")
+             .withColumns({"lon": west + cell / 2, "lat": south + cell / 2}))
+    # no boundary runs through such a cell, so its centre speaks for all of it
+    return (ring_tests(inner, edges, ["gx", "gy", "area_id"], with_distance=False).where("inside")
+            .groupBy("gx", "gy").agg(F.min("area_id").alias("area_id"), F.count("*").alias("n_areas")))
+
+
+def _covered(points: DataFrame, rings: DataFrame, cell: float) -> DataFrame:
+    """``points`` with the area that ``cell_cover`` knows for them (``area_id``, ``n_areas``; null near boundaries)."""
+    small = cell / COVER_PARTS
+    return checkpointed(
+        points.withColumns({"gx": _cell(F.col("lon"), small), "gy": _cell(F.col("lat"), small)})
+        .join(cell_cover(rings, small), ["gx", "gy"], "left").drop("gx", "gy"))
+
+
 def _candidates(points: DataFrame, rings: DataFrame, pad: float, cell: float) -> DataFrame:
     """Point x ring pairs whose ring box padded by ``pad`` holds the point."""
     dim = rings.select("area_id", ring_bounds(F.col("ring")).alias("_bb"),
@@ -147,7 +189,6 @@ def _candidates(points: DataFrame, rings: DataFrame, pad: float, cell: float) ->
                                                     _cell(F.col("_bb.max_x") + pad, cell))))
              .withColumn("gy", F.explode(F.sequence(_cell(F.col("_bb.min_y") - pad, cell),
                                                     _cell(F.col("_bb.max_y") + pad, cell)))))
-    cells = cells
     pts = points.withColumn("gx", _cell(F.col("lon"), cell)).withColumn(
         "gy", _cell(F.col("lat"), cell))
     joined = pts.join(cells, ["gx", "gy"])
@@ -161,12 +202,17 @@ def _best_ring(points: DataFrame, rings: DataFrame, pad: float, cell: float,
                payload: list[str]) -> DataFrame:
     """Per point: the containing ring with the smallest id, else the nearest ring.
 
-    Containment is tested first against rings whose own box holds the point
+    Points in cells that lie wholly inside an area take that area.  For the others,
+    containment is tested first against rings whose own box holds the point
     (one or two per point); only points no ring contains search the rings
     within ``pad`` by edge distance.  Returns ``lat, lon, best`` with
     ``best = struct(outside, dist, area_id, payload...)``, null without
     candidates.
     """
+    placed = _covered(points, rings, cell)
+    settled = placed.where("area_id is not null").join(rings.select("area_id", *payload), "area_id").select(
+        "lat", "lon", F.struct(F.lit(0).alias("outside"), F.lit(0.0).alias("dist"), "area_id", *payload).alias("best"))
+    points = placed.where("area_id is null").select("lat", "lon")
     edges = ring_edges(rings)
     keys = ["lat", "lon", "area_id"] + payload
     tight = ring_tests(_candidates(points, rings, 0.0, cell), edges, keys, with_distance=False)
@@ -179,7 +225,7 @@ def _best_ring(points: DataFrame, rings: DataFrame, pad: float, cell: float,
         F.when(F.col("inside"), F.lit(0.0)).otherwise(F.col("dist")).alias("dist"),
         "area_id", *payload)).alias("best"))
     found = contained.unionByName(nearest)
-    return points.join(found, ["lat", "lon"], "left")
+    return settled.unionByName(points.join(found, ["lat", "lon"], "left"))
 
 
 def geocode_hierarchy(points: DataFrame, areas: DataFrame, aliases: DataFrame | None = None,
@@ -264,7 +310,7 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
     full = math.hypot(hi_x - lo_x, hi_y - lo_y) + 1e-9
     radius = max(radius, max_distance)
 
-    todo = pts.where(box)
+    todo = _covered(pts.where(box), areas.select("area_id", "ring"), cell).withColumnRenamed("area_id", "own")
     results = []
     # Two passes: the grid radius resolves almost every point; the rest (fewer
     # than k centroids within the radius) are matched against every centroid.
@@ -278,10 +324,12 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
                 .where(F.col("d") <= r))
         # with the rank alone, Spark keeps the k nearest of each task before it shuffles
         nearest_first = Window.partitionBy("lat", "lon").orderBy("d", "area_id")
-        top = cand.select("lat", "lon", "area_id", "label", "d",
+        top = cand.select("lat", "lon", "own", "n_areas", "area_id", "label", "d",
                           F.row_number().over(nearest_first).alias("rank")).where(F.col("rank") <= k)
-        tested = ring_tests(top, edges, ["lat", "lon", "area_id", "label", "d", "rank"],
-                            with_distance=False)
+        keys = ["lat", "lon", "area_id", "label", "d", "rank"]
+        known = F.coalesce(F.col("n_areas") == 1, F.lit(False))  # in one area only, so in no other
+        tested = ring_tests(top.where(~known), edges, keys, with_distance=False).unionByName(
+            top.where(known).select(*keys, (F.col("area_id") == F.col("own")).alias("inside")))
         pick = tested.groupBy("lat", "lon").agg(
             F.min(F.struct(F.when(F.col("inside"), 0).otherwise(1).alias("o"),
                            "rank", "label")).alias("pick"),
@@ -294,7 +342,7 @@ def geocode_nearest(points: DataFrame, areas: DataFrame, k: int = NEAREST_K,
         results.append(per.where(resolved).select("lat", "lon", address.alias("address")))
         if last:
             break
-        todo = per.where(~resolved).select("lat", "lon")
+        todo = per.where(~resolved).select("lat", "lon", "own", "n_areas")
     out = pts.where(~box).select("lat", "lon", F.lit(ABROAD).alias("address"))
     for part in results:
         out = out.unionByName(part)

@@ -132,9 +132,9 @@ HOURLY_HISTOGRAM_SQL = ("WITH " + Q.window_extract_ctes(*_ALL_DAYS)
 def collect_extracts(spark: SparkSession, root: str, start, end, store: str) -> Extracts:
     """Compute and write the eleven extracts of ``[start, end]`` under ``store``.
 
-    Each raw table is scanned once.  The long click aggregate feeds eight
-    extracts, so it is checkpointed to the shared folder first (cutting its
-    lineage) and the per-extract writes read the checkpoint.
+    Each raw table is scanned once: what comes from it is checkpointed to the
+    shared folder first, and the writes, which also look for the days that have
+    rows, read the checkpoint.
     """
     require_columns(spark, root)
     t = Tables(spark, root)
@@ -143,9 +143,9 @@ def collect_extracts(spark: SparkSession, root: str, start, end, store: str) ->
     long = X.click_extracts_long(scan_range(t.click_log, start, end), rules).transform(checkpointed)
     cats, pay, hist = split_click_extracts(long)
     ex = Extracts(
-        demography=X.demography_snapshot(scan_range(t.demography, start, end)),
-        hardware=X.user_devices(scan_range(t.device_metrics, start, end), t.hw_codes),
-        location=X.user_regions(scan_range(t.region_log, start, end)),
+        demography=checkpointed(X.demography_snapshot(scan_range(t.demography, start, end))),
+        hardware=checkpointed(X.user_devices(scan_range(t.device_metrics, start, end), t.hw_codes)),
+        location=checkpointed(X.user_regions(scan_range(t.region_log, start, end))),
         category_visits=cats, payment=pay, histogram=hist)
     for name, df in ex.named().items():
         write_date_partitions(df, f"{store}/{name}", start, end)

@@ -115,17 +115,18 @@ def geocode_user_places(spark: SparkSession, root: str, out: str | None = None,
     return places
 
 
-def best_place_score(spark: SparkSession, root: str, card: Scorecard = Scorecard()) -> DataFrame:
+def best_place_score(spark: SparkSession, root: str, card: Scorecard = Scorecard(),
+                     addresses: DataFrame | None = None) -> DataFrame:
     """Highest place score per user over the user's geocoded addresses."""
-    addr = user_addresses(spark, root)
+    addr = user_addresses(spark, root) if addresses is None else addresses
     return addr.groupBy("user_key").agg(
         F.max(G.place_score(F.col("address"), card.major_cities)).cast("double")
         .alias("place_score"))
 
 
-def traveller_score(spark: SparkSession, root: str) -> DataFrame:
+def traveller_score(spark: SparkSession, root: str, addresses: DataFrame | None = None) -> DataFrame:
     """5 when a user's geocoded points fall in more than two provinces, else 0."""
-    addr = user_addresses(spark, root)
+    addr = user_addresses(spark, root) if addresses is None else addresses
     per = addr.groupBy("user_key").agg(
         F.count_distinct(G.province_of(F.col("address"))).cast("int").alias("n_provinces"))
     return per.withColumn("traveller_score", F.when(
@@ -179,9 +180,10 @@ def geocode_through_cache(points: DataFrame, cache: DataFrame, areas: DataFrame,
 def rank_users_geocoded(spark: SparkSession, root: str, end=DEFAULT_END, days: int = RANGE_DAYS,
                         card: Scorecard = Scorecard(), out: str | None = None) -> DataFrame:
     """Notebook ranking: place, traveller, demography, device and activity scores, totalled."""
-    place = best_place_score(spark, root, card).select(
+    addresses = checkpointed(user_addresses(spark, root))
+    place = best_place_score(spark, root, card, addresses).select(
         "user_key", F.col("place_score").alias("address_score"))
-    trav = traveller_score(spark, root).select("user_key", "traveller_score")
+    trav = traveller_score(spark, root, addresses).select("user_key", "traveller_score")
     demo = FJ.score_demography(spark, root, end, card)
     dev = FJ.device_scores(spark, root, end, days)
     act = FJ._pivot_activity(FJ.category_activity(spark, root, end, days))

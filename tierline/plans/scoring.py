@@ -8,7 +8,7 @@ and tiered against the eligible population's percentile cuts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tierline.operators import features as FE
 from tierline.operators import locations as L
 from tierline.operators import tiers as TI
 from tierline.plans.inputs import Extracts, extracts_from_raw, window_start
+from tierline.session import checkpointed
 from tierline.sources.tables import Tables, as_date, scan_day, scan_range
 
 
@@ -112,6 +113,9 @@ def feature_windows(spark: SparkSession, root: str, windows,
     windows = [(as_date(e), d) for e, d in windows]
     ex = extracts_from_raw(spark, root, min(window_start(e, d) for e, d in windows),
                            max(e for e, _ in windows))
+    # every window reads these again, so the logs are scanned once for all
+    ex = replace(ex, demography=checkpointed(ex.demography), hardware=checkpointed(ex.hardware),
+                 location=checkpointed(ex.location))
     catalog, region_dim = lookups(spark, root, card)
     out = []
     for end, days in windows:
