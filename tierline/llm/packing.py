@@ -31,10 +31,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.byte_tokens import ByteEncoder
-from tierline.session import fresh_path
+from tierline.session import checkpointed, fresh_path
 
 #: Tokens of a sequence, and sequences of a window and of the longest part of a document that is dealt at once.
 LENGTH, WINDOW, PART = 2048, 1024, 16
+#: Up to so many parts of queues are broadcast to the documents; beyond that they are joined by a shuffle.
+BROADCAST = 500_000
 _GROUP = 1000
 
 
@@ -147,6 +149,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = LENGTH
     earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("queue", "task", F.coalesce(F.sum("run").over(earlier), F.lit(0)).alias("ahead"),
                        F.sum("run").over(Window.partitionBy("queue")).alias("total"))
+    runs = checkpointed(runs)
+    runs = F.broadcast(runs) if runs.count() <= BROADCAST else runs
     total = stored.agg(F.sum("doc_tokens")).first()[0] or 0
     windows = max(1, -(-total // (length * window)))
     layout = Layout(total, length)
