@@ -36,7 +36,7 @@ from tierline.llm.words import mix
 
 END_ID = 2
 #: Bounds of an encoder's memory: words kept with their ids.
-KEPT_CORES, KEPT_WORDS = 600_000, 200_000
+KEPT_CORES, KEPT_WORDS = 300_000, 200_000
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SHARD_SCHEMA = ("shard long, name string, first_key long, last_key long, "
                 "n_docs long, n_tokens long")
@@ -94,6 +94,11 @@ class Encoder:
             return self.cores[core.lower()] + (self.cores[tail] if tail else b"")
         return self.cores[word]
 
+    def forget(self) -> None:
+        """Free the memory of all words."""
+        self.cores.clear()
+        self.words.clear()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as the tokenizer gives them, without special tokens."""
         if not text:
@@ -110,7 +115,7 @@ def _encoder(definition: str) -> Encoder:
 
 
 def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    return mix(keys.astype(np.uint64) + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(size)
+    return mix(keys.astype(np.uint64) + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(size)
 
 
 class KeyIndex:
@@ -190,13 +195,16 @@ def _write_shard(batches: Iterator[pa.RecordBatch], out: str, definition: str, e
     store, folder = FileSystem.from_uri(out)
     part = f"{folder}/.{name}-{uuid.uuid4().hex}"
     keys, sizes = [], []
-    with store.open_output_stream(part, buffer_size=1 << 20) as f:
-        for batch in batches:
-            keys.append(batch.column(0))
-            for text in batch.column(1):
-                ids = encoder.encode(text.as_py()) + end
-                sizes.append(len(ids) // len(end))
-                f.write(ids)
+    try:
+        with store.open_output_stream(part, buffer_size=1 << 20) as f:
+            for batch in batches:
+                keys.append(batch.column(0))
+                for text in batch.column(1):
+                    ids = encoder.encode(text.as_py()) + end
+                    sizes.append(len(ids) // len(end))
+                    f.write(ids)
+    finally:
+        encoder.forget()  # Spark keeps the process for later tasks, which need the memory
     if not sizes:
         store.delete_file(part)
         return
