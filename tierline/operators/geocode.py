@@ -33,7 +33,7 @@ from tierline.session import checkpointed
 
 DEFAULT_CELL = 0.25
 #: Small cells along the side of a grid cell; a power of two keeps their borders exact.
-COVER_PARTS = 16
+COVER_PARTS = 8
 TOWN_PREFIX_DEFAULT = "thị xã "
 
 
