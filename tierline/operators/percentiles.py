@@ -26,12 +26,16 @@ from tierline.config import TIER_FRACTIONS
 
 
 def exact_cuts(df: DataFrame, value: str, fractions=TIER_FRACTIONS, by=(),
-               prefix: str = "cut", n_col: str | None = "n_users") -> DataFrame:
-    """One row per group: ``n_users`` and ``cut1..cutK`` exact interpolated percentiles."""
-    pct = F.percentile(F.col(value).cast("double"), [float(q) for q in fractions])
+               prefix: str = "cut", n_col: str | None = "n_users", weight: str | None = None) -> DataFrame:
+    """One row per group: ``n_users`` and ``cut1..cutK`` exact interpolated percentiles.
+
+    A row stands for as many equal values as the column ``weight`` says, or for one.
+    """
+    n = F.col(weight) if weight else F.lit(1)
+    pct = F.percentile(F.col(value).cast("double"), [float(q) for q in fractions], n)
     aggs = [pct.alias("_p")]
     if n_col:
-        aggs.append(F.count(F.lit(1)).alias(n_col))
+        aggs.append((F.sum(n) if weight else F.count(n)).alias(n_col))
     out = df.groupBy(*by).agg(*aggs)
     return out.select(*by, *([n_col] if n_col else []),
                       *[F.col("_p")[i].alias(f"{prefix}{i + 1}") for i in range(len(fractions))])

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.config import (DEFAULT_DAYS, DEFAULT_END, TIER_FRACTIONS, Campaign, Scorecard,
-                             default_campaigns)
+from tierline.config import (CATEGORY_TIER_SCORES, DEFAULT_DAYS, DEFAULT_END, TIER_FRACTIONS, Campaign,
+                             Scorecard, default_campaigns)
 from tierline.functions.scoring import lookup, tier_ties_down
-from tierline.operators.percentiles import exact_cuts
+from tierline.operators.sliding import each_date, sliding_cuts, sliding_totals
 from tierline.plans import duckdb_sql as Q
 from tierline.plans.collection import collect_extracts
 from tierline.plans.inputs import extracts_from_store, window_start
@@ -273,24 +273,17 @@ def backfill_segments(spark: SparkSession, root: str, first="2026-03-20", last=D
 
 
 def rolling_affinity_of(visits: DataFrame, first, last, days: int = DEFAULT_DAYS,
-                        fractions=TIER_FRACTIONS, tier_scores=None) -> DataFrame:
+                        fractions=TIER_FRACTIONS, tier_scores=CATEGORY_TIER_SCORES) -> DataFrame:
     """Category affinity for every as-of date in ``[first, last]`` in one plan.
 
-    Each daily count is replicated to the as-of dates whose window holds its
-    day (at most ``days`` copies of a small partial aggregate), so totals,
-    cuts and tiers are ordinary aggregations keyed by ``as_of``.
+    Totals are kept as spans of dates (see ``operators/sliding.py``) and laid out by
+    date only for the result.
     """
-    from tierline.config import CATEGORY_TIER_SCORES
-    tier_scores = tier_scores or CATEGORY_TIER_SCORES
     first, last = as_date(first), as_date(last)
-    lo = F.greatest(F.col("event_date"), F.lit(first))
-    hi = F.least(F.date_add(F.col("event_date"), days - 1), F.lit(last))
-    rep = visits.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
-    totals = rep.groupBy("as_of", "user_key", "category").agg(
-        F.sum("count").cast("long").alias("total"))
-    cuts = exact_cuts(totals, "total", fractions, by=("as_of", "category"), n_col="n_users")
+    spans = sliding_totals(visits, first, last, days)
+    cuts = sliding_cuts(spans, last, fractions)
     # One row per (as_of, category): bounded by dates x categories.
-    joined = totals.join(F.broadcast(cuts.drop("n_users")), ["as_of", "category"])
+    joined = each_date(spans).join(F.broadcast(cuts.drop("n_users")), ["as_of", "category"])
     tier = tier_ties_down(F.col("total"), [F.col(f"cut{i + 1}") for i in range(len(fractions))])
     return joined.select("as_of", "user_key", "category", "total", tier.alias("tier")).withColumn(
         "score", lookup(F.col("tier"), tier_scores).cast("double"))
@@ -315,11 +308,7 @@ def rolling_cuts(spark: SparkSession, root: str, first="2026-03-13", last=DEFAUL
     """Per as-of date and category: users and the three percentile cuts of its window."""
     visits = _window_visits(spark, root, first, last, days)
     first, last = as_date(first), as_date(last)
-    lo = F.greatest(F.col("event_date"), F.lit(first))
-    hi = F.least(F.date_add(F.col("event_date"), days - 1), F.lit(last))
-    rep = visits.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
-    totals = rep.groupBy("as_of", "user_key", "category").agg(F.sum("count").alias("total"))
-    return exact_cuts(totals, "total", fractions, by=("as_of", "category")).select(
+    return sliding_cuts(sliding_totals(visits, first, last, days), last, fractions).select(
         "as_of", "category", F.col("n_users").cast("long"), "cut1", "cut2", "cut3")
 
 
