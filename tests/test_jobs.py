@@ -93,6 +93,21 @@ def test_daily_run_outputs_rerun_and_resume(spark, tmp_path):
     assert all(k.startswith("_runs") for k in changed), changed
 
 
+def test_scoring_reads_what_the_daily_jobs_collected(spark, tmp_path, monkeypatch):
+    root, out = data_dir(SMALL), str(tmp_path)
+    want = sorted(spark_rows(segmentation.segment_users(spark, root, days=2, out=out)))
+    daily.daily_run(spark, root, days=2, out=out)
+
+    def no_raw_logs(*args, **kwargs):
+        raise AssertionError("the raw logs were read")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(daily, "score_window", no_raw_logs)
+        assert sorted(spark_rows(segmentation.segment_users(spark, root, days=2, out=out))) == want
+        with pytest.raises(AssertionError):  # the day before these two was never collected
+            segmentation.segment_users(spark, root, days=3, out=out)
+
+
 def test_export_writes_audiences_and_manifests(spark, tmp_path):
     root = data_dir(SMALL)
     out = str(tmp_path / "exp")

@@ -114,16 +114,29 @@ def publish_scores(spark: SparkSession, root: str, base: str, as_of: dt.date, ta
     return scores
 
 
+def window_scores(spark: SparkSession, root: str, end: dt.date, days: int, card: Scorecard = Scorecard(),
+                  store: str | None = None, out: str | None = None) -> DataFrame:
+    """Score table of one window, from stored extracts wherever there are any.
+
+    Without ``store``, the extracts of the daily jobs under ``out`` are read if every
+    day of the window is recorded as collected; otherwise the raw logs are.
+    """
+    start = window_start(end, days)
+    if store is None:
+        base = _base(spark, root, out)
+        collected = done_stages(spark, f"{base}/_runs", "collect")
+        if not all(("extracts", day) in collected for day in days_in(start, end)):
+            return score_window(spark, root, end, days, card)
+        store = f"{base}/extracts"
+    catalog, region_dim = lookups(spark, root, card)
+    return score_extracts(extracts_from_store(spark, store, start, end), end, catalog, region_dim, card)
+
+
 def segment_window(spark: SparkSession, root: str, end, days: int, card: Scorecard = Scorecard(),
                    store: str | None = None, out: str | None = None) -> DataFrame:
-    """Score one window from the raw logs or stored extracts (``store``) and publish the result."""
+    """Score one window (see ``window_scores``) and publish the result."""
     end = as_date(end)
-    if store is None:
-        table = score_window(spark, root, end, days, card)
-    else:
-        catalog, region_dim = lookups(spark, root, card)
-        table = score_extracts(extracts_from_store(spark, store, window_start(end, days), end), end, catalog,
-                               region_dim, card)
+    table = window_scores(spark, root, end, days, card, store, out)
     # checkpointed so the result stays valid when a rerun replaces the files
     return checkpointed(publish_scores(spark, root, _settings_base(_base(spark, root, out), days, card), end, table))
 
@@ -148,14 +161,17 @@ def audiences(predictions: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def write_campaigns(spark: SparkSession, predictions: DataFrame, campaigns, today,
                     folder: str) -> DataFrame:
-    """Write one audience file set and one manifest per active campaign."""
+    """Write one audience file set and one manifest per active campaign; return the audiences.
+
+    Predictions are read and matched once for all campaigns.
+    """
     today = as_date(today)
     active = active_campaigns(campaigns, today)
     for part in ("audiences", "manifests"):  # replaces the whole folder, so no expired campaign stays
         spark.createDataFrame([], "value STRING").write.mode("overwrite").text(f"{folder}/{part}")
     if not active:
         return spark.createDataFrame([], "browser_id STRING, category_id INT")
-    aud = audiences(predictions, _campaign_frame(spark, active))
+    aud = checkpointed(audiences(predictions, _campaign_frame(spark, active)))
     for c in active:
         one = aud.where(F.col("name") == c.name).select("browser_id", "category_id")
         # plain text: ids are written as they are, empty ones and ones with spaces too
@@ -173,22 +189,17 @@ def export_campaigns(spark: SparkSession, root: str, today=DEFAULT_END, campaign
                      card: Scorecard = Scorecard()) -> DataFrame:
     """One audience per active campaign from the day's predictions, with manifests.
 
-    Predictions of ``end`` are computed from the raw logs and written first;
-    audiences are then cut from the stored predictions.
+    Predictions of ``end`` are computed and written first; audiences are then cut
+    from the stored predictions.
     """
     campaigns = default_campaigns() if campaigns is None else campaigns
     base = _settings_base(_base(spark, root, out), days, card)
     end = as_date(end)
-    scores = score_window(spark, root, end, days, card)
+    scores = window_scores(spark, root, end, days, card, out=out)
     preds = resolve_identities(scores, Tables(spark, root).browser_map)
     write_csv(preds.select("browser_id", "income"), f"{base}/predictions/as_of={end.isoformat()}")
     stored = read_predictions(spark, base, end)
-    write_campaigns(spark, stored, campaigns, today, f"{base}/campaigns/as_of={end.isoformat()}")
-    active = active_campaigns(campaigns, today)
-    if not active:
-        return spark.createDataFrame([], "browser_id STRING, category_id INT")
-    return audiences(stored, _campaign_frame(spark, active)).select(
-        "browser_id", "category_id").transform(checkpointed)
+    return write_campaigns(spark, stored, campaigns, today, f"{base}/campaigns/as_of={end.isoformat()}")
 
 
 EXPORT_CAMPAIGNS_SQL = ("WITH " + Q.scoring_ctes(DEFAULT_END, DEFAULT_DAYS) + """,

@@ -26,9 +26,10 @@ def segment_users(spark: SparkSession, root: str, end=DEFAULT_END, days: int = D
                   card: Scorecard = Scorecard(), store: str | None = None, out: str | None = None) -> DataFrame:
     """Flagship scoring: one row per user with all scores, total and income tier 0-3.
 
-    The window's extracts come from the raw logs, or from an extract folder
-    written by the collection jobs (``store``; days never collected are
-    skipped).  The score table and the predictions are written under ``out``
+    The window's extracts are read from a folder written by the collection jobs
+    (``store``; days never collected are skipped), by default that of the daily
+    jobs under ``out``.  If those have not collected the whole window, the raw logs
+    are read instead.  The score table and the predictions are written under ``out``
     (by default the folder of the daily jobs), and their row and user counts
     are logged.
     """
