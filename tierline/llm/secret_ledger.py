@@ -16,7 +16,7 @@ import hashlib
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.skew import join_facts
@@ -64,37 +64,33 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], _LEDGER)
 
 
-def _pieces(rule: Rule) -> Column:
-    """Lengths of what lies before each match and of the match, in order, and whether it counts."""
+def _matches(order: int, rule: Rule) -> Column:
+    """One rule's matches in order: length of the text before each, its own, and whether it counts."""
     pattern = F.lit(rule.pattern)
     return F.transform(
         F.arrays_zip(F.split("text", rule.pattern, -1).alias("gap"),
                      F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
                      F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value")),
-        lambda p: F.struct(F.length(p["gap"]).cast("long").alias("gap"),
-                           F.length(p["match"]).cast("long").alias("match"),
-                           (F.length(p["value"]) >= rule.least).alias("counts")))
+        lambda m, at: F.struct(F.lit(order).alias("rule"), F.lit(rule.kind).alias("kind"), at.alias("at"),
+                               F.length(m["gap"]).cast("long").alias("gap"),
+                               F.length(m["match"]).cast("long").alias("match"),
+                               (F.length(m["value"]) >= rule.least).alias("counts")))
 
 
-def _spans(order: int, rule: Rule) -> Column:
-    """The places of one rule's matches: running sums of the lengths before them."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
+def find_secrets(contents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``blob`` and ``findings`` of each content: places of secrets, sorted by start and rule.
 
-    def step(done: Column, piece: Column) -> Column:
-        begin = done["at"] + piece["gap"]
-        end = begin + F.coalesce(piece["match"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(order).alias("rule"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        return F.struct(end.alias("at"), F.when(piece["counts"], F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
-
-    return F.aggregate(_pieces(rule), start, step, lambda done: done["spans"])
-
-
-def secrets(rules: tuple[Rule, ...] = RULES) -> Column:
-    """All places of secrets in ``text``, sorted by start and rule; null if there is no trace of any."""
-    return F.when(F.col("text").rlike("|".join(r.pattern for r in rules)),
-                  F.sort_array(F.concat(*(_spans(i, r) for i, r in enumerate(rules)))))
+    Matches become rows, and running sums of the lengths before them give their
+    places, so the work grows with the number of matches.  Rows stay where their
+    content is: ``contents`` is already grouped by ``blob``.
+    """
+    traces = F.when(F.col("text").rlike("|".join(r.pattern for r in rules)),
+                    F.concat(*(_matches(i, r) for i, r in enumerate(rules))))
+    matches = contents.select("blob", F.inline_outer(traces))
+    end = F.sum(F.col("gap") + F.coalesce("match", F.lit(0))).over(Window.partitionBy("blob", "rule").orderBy("at"))
+    span = F.struct((F.col("end") - F.col("match")).alias("start"), "rule", "kind", "end")
+    return (matches.withColumn("end", end).groupBy("blob")
+            .agg(F.sort_array(F.collect_list(F.when(F.col("counts"), span))).cast(_SPANS).alias("findings")))
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -111,7 +107,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     contents = versions.groupBy("blob").agg(F.any_value(F.coalesce("text", F.lit(""))).alias("text"))
     unseen = contents.join(known.select("blob"), "blob", "left_anti")
     # contents without findings are noted too, or they would be scanned again
-    (unseen.select("blob", F.lit(name).alias("rules"), secrets(rules).alias("findings"))
+    (find_secrets(unseen, rules).select("blob", F.lit(name).alias("rules"), "findings")
      .write.mode("append").parquet(ledger))
     found = (read_ledger(spark, ledger).where((F.col("rules") == name) & (F.size("findings") > 0))
              .groupBy("blob").agg(F.any_value("findings").alias("findings")))
