@@ -12,7 +12,9 @@ an id still mark words, but are not listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -24,45 +26,45 @@ from tierline.llm.words import plain_bytes
 from tierline.session import checkpointed
 
 WINDOW = 10
-#: Most benchmark text in one automaton.  A larger benchmark is scanned for in
-#: several passes, so neither the driver nor a task ever holds more than this.
-PACK_BYTES = 8_000_000
+#: Most benchmark text in one automaton, which takes about 200 times as much memory.
+#: A larger benchmark is scanned for in several passes.
+PACK_BYTES = 2_000_000
 
 _HITS = "array<struct<start: long, end: long, item: string, first_char: long, end_char: long>>"
 
 
-def windows(text: str | None, size: int = WINDOW) -> list[str]:
-    """The patterns of one item: words with single spaces between and around them."""
-    words = plain_bytes(text).decode("latin-1").split(" ")
-    words = [w for w in words if w]
-    return [f" {' '.join(words[i:i + size])} " for i in range(max(len(words) - size + 1, bool(words)))]
-
-
-def build_automaton(items: list[tuple[str | None, str | None]], size: int = WINDOW) -> ahocorasick.Automaton:
-    """Automaton whose matches say (words in the pattern, ids of the items that have it)."""
-    owners: dict[str, set] = {}
-    for item, text in items:
-        for pattern in windows(text, size):
-            owners.setdefault(pattern, set()).add(item)
-    automaton = ahocorasick.Automaton()
-    for pattern, ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, sorted(i for i in ids if i is not None)))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int, tuple]]]:
-    """Words of a text, and (first word, word after the last, item ids) of each match."""
-    words = plain_bytes(text).split()
-    if not len(automaton) or not words:
-        return len(words), []
-    line = f" {b' '.join(words).decode('latin-1')} "
-    found, seen, upto = [], 0, 0
-    for at, (size, items) in automaton.iter(line):
-        seen += line.count(" ", upto, at)  # words that end before the match does
-        upto = at
-        found.append((seen - size, seen, items))
-    return len(words), found
+class Matcher:
+    """Automaton over the windows of benchmark items.
+
+    Each word is written as two symbols.  That takes less memory than its letters,
+    and no state has more followers than the root of the number of words (the
+    automaton looks through them one by one).
+    """
+
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int = WINDOW):
+        split = [(item, plain_bytes(text).split()) for item, text in items]
+        known = dict.fromkeys(w for _, words in split for w in words)
+        base = math.isqrt(len(known)) + 1
+        self.codes = {w: chr(n // base) + chr(n % base) for n, w in enumerate(known)}
+        self.unknown = chr(base) * 2
+        owners: dict[str, set] = {}
+        for item, words in split:
+            for i in range(max(len(words) - size + 1, bool(words))):
+                owners.setdefault("".join(map(self.codes.get, words[i:i + size])), set()).add(item)
+        self.automaton = ahocorasick.Automaton()
+        for pattern, ids in owners.items():
+            self.automaton.add_word(pattern, (len(pattern) // 2, sorted(i for i in ids if i is not None)))
+        self.automaton.make_automaton()
+
+    def scan(self, text: str | None) -> tuple[int, list[tuple[int, int, list]]]:
+        """Words of a text, and (first word, word after the last, item ids) of each match."""
+        words = plain_bytes(text).split()
+        if not len(self.automaton) or not words:
+            return len(words), []
+        line = "".join(map(self.codes.get, words, repeat(self.unknown)))
+        # a match that ends on a word's first symbol lies across words
+        return len(words), [((last + 1) // 2 - size, (last + 1) // 2, ids)
+                            for last, (size, ids) in self.automaton.iter(line) if last % 2]
 
 
 def word_offsets(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +76,7 @@ def word_offsets(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return point[edges[::2]], point[edges[1::2]]
 
 
-def _hits(text: str | None, found: list[tuple[int, int, tuple]]) -> list[dict]:
+def _hits(text: str | None, found: list[tuple[int, int, list]]) -> list[dict]:
     """An entry for each match and item, with its place in words and in code points."""
     if not found:
         return []
@@ -111,9 +113,9 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = WIND
 
         @F.pandas_udf(f"n_words long, hits {_HITS}")
         def look(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            automaton = build_automaton(shared.value, size)
+            matcher = Matcher(shared.value, size)
             for texts in batches:
-                rows = [scan(t, automaton) for t in texts]
+                rows = [matcher.scan(t) for t in texts]
                 yield pd.DataFrame({
                     "n_words": [n for n, _ in rows],
                     "hits": [_hits(t, found) for t, (_, found) in zip(texts, rows)]})
