@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,78 +36,79 @@ from pyspark.sql import functions as F
 from tierline.llm.words import mix
 
 END_ID = 2
-#: Bounds of an encoder's memory: words kept with their ids.
-KEPT_CORES, KEPT_WORDS = 300_000, 200_000
-_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Bounds of an encoder's memory: bytes of text, and different words, that it takes at once.
+SLICE_BYTES, SLICE_WORDS = 8_000_000, 2_000
+_LATIN = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+_LATIN_WORD = f"^(?P<core>[{_LATIN}]+)(?P<tail>[!-/:-@\\[-`{{-~]*)$"
 SHARD_SCHEMA = ("shard long, name string, first_key long, last_key long, "
                 "n_docs long, n_tokens long")
 
 
-class _Words(dict):
-    """Ids of white-space separated words, as bytes, encoded when first met."""
-
-    def __init__(self, encode, most: int):
-        self.encode, self.most = encode, most
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(self) < self.most:
-            self[word] = ids
-        return ids
-
-
 class Encoder:
     """Encodes texts with a tokenizer that treats white space only as a border.
 
-    Such a tokenizer gives a word the same ids wherever it stands, so each word
-    is encoded once and then looked up.  A capitalised word, or one before
-    punctuation, is put together from its parts, which the tokenizer separates
-    and lower-cases in the same way.
+    Such a tokenizer gives a word the same ids wherever it stands, so the
+    different words of many texts are encoded once each.  A capitalised word, or
+    one before punctuation, is put together from its parts, which the tokenizer
+    separates and lower-cases in the same way.  Nothing is kept between calls.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 0xFFFF else "<u4"
-        self.model = self.tokenizer.model
-        # how the tokenizer spells each Latin letter for its model; a letter's spelling never depends on others
-        self.spelling = {c: "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c)))
-                         for c in range(256) if chr(c).isalpha()}
-        self.cores = _Words(self._encode_core, KEPT_CORES)
-        self.words = _Words(self._compose, KEPT_WORDS)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                        self.width).tobytes()
-
-    def _encode_core(self, core: str) -> bytes:
-        if core.isalpha() and max(core) < "Ā":  # one word of the model: no need for the slower steps before it
-            return np.array([t.id for t in self.model.tokenize(core.translate(self.spelling))],
-                            self.width).tobytes()
-        return self._encode(core)
-
-    def _compose(self, word: str) -> bytes:
-        core = word.rstrip(_PUNCTUATION)
-        if core.isalpha() and max(core) < "Ā":
-            tail = word[len(core):]
-            return self.cores[core.lower()] + (self.cores[tail] if tail else b"")
-        return self.cores[word]
-
-    def forget(self) -> None:
-        """Free the memory of all words."""
-        self.cores.clear()
-        self.words.clear()
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text as the tokenizer gives them, without special tokens."""
-        if not text:
-            return b""
-        # str.split also splits at these four, which are no white space to the tokenizer
-        if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
-            return self._encode(text)
-        return b"".join(map(self.words.__getitem__, text.split()))
+        # lower-case Latin words need none of the slower steps before the model
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.width).tobytes()
+                         for t in texts.to_pylist()], pa.binary())
+
+    def _encode_latin(self, words: pa.Array) -> pa.Array:
+        """Ids of lower-case Latin words, many in one call: the last id of each word has the suffix."""
+        ids = [np.zeros(0, self.width)]
+        for lo in range(0, len(words), SLICE_WORDS):
+            text = " ".join(words[lo:lo + SLICE_WORDS].to_pylist())
+            ids.append(np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width))
+        ids = np.concatenate(ids)
+        offsets = np.r_[0, np.flatnonzero(self.ends_word[ids]) + 1] * ids.itemsize
+        if len(offsets) != len(words) + 1:  # a vocabulary without such a suffix, or without some letter
+            return self._encode_each(words)
+        return pa.Array.from_buffers(pa.binary(), len(words), [
+            None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of different words."""
+        parts = pc.extract_regex(words, _LATIN_WORD)
+        whole = parts.is_null()
+        cores = pc.if_else(whole, words, pc.utf8_lower(pc.struct_field(parts, "core"))).dictionary_encode()
+        tails = pc.if_else(whole, "", pc.struct_field(parts, "tail")).dictionary_encode()
+        latin = pc.match_substring_regex(cores.dictionary, f"^[{_LATIN}]+$")
+        place = np.argsort(~latin.to_numpy(zero_copy_only=False), kind="stable")  # Latin ones first
+        ids = pa.concat_arrays([self._encode_latin(cores.dictionary.filter(latin)),
+                                self._encode_each(cores.dictionary.filter(pc.invert(latin)))])
+        return pc.binary_join_element_wise(ids.take(pa.array(np.argsort(place))).take(cores.indices),
+                                           self._encode_each(tails.dictionary).take(tails.indices), b"")
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of whole texts as the tokenizer gives them, without special tokens, slice by slice."""
+        texts = texts.fill_null("")
+        slices = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // SLICE_BYTES
+        starts = _run_starts(slices).tolist()
+        for lo, hi in zip(starts, [*starts[1:], len(texts)]):
+            # a word with other white space inside is left to the tokenizer
+            split = pc.ascii_split_whitespace(texts[lo:hi])
+            offsets, words = split.offsets, split.flatten().dictionary_encode()
+            del split  # as large as the texts
+            ids = self._encode_words(words.dictionary).take(words.indices)
+            yield pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
 
 
 @lru_cache(maxsize=1)
@@ -195,16 +197,14 @@ def _write_shard(batches: Iterator[pa.RecordBatch], out: str, definition: str, e
     store, folder = FileSystem.from_uri(out)
     part = f"{folder}/.{name}-{uuid.uuid4().hex}"
     keys, sizes = [], []
-    try:
-        with store.open_output_stream(part, buffer_size=1 << 20) as f:
-            for batch in batches:
-                keys.append(batch.column(0))
-                for text in batch.column(1):
-                    ids = encoder.encode(text.as_py()) + end
-                    sizes.append(len(ids) // len(end))
-                    f.write(ids)
-    finally:
-        encoder.forget()  # Spark keeps the process for later tasks, which need the memory
+    with store.open_output_stream(part, buffer_size=1 << 20) as f:
+        for batch in batches:
+            keys.append(batch.column(0))
+            for texts in encoder.encode(batch.column(1)):
+                for ids in pc.binary_join_element_wise(texts, end, b""):
+                    sizes.append(len(ids.as_buffer()) // len(end))
+                    f.write(ids.as_buffer())
+            pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
     if not sizes:
         store.delete_file(part)
         return
