@@ -12,10 +12,11 @@ from compare import spark_rows
 from conftest import data_dir
 from tierline.operators import geocode as G
 from tierline.plans import collection, segmentation
+from tierline.plans.inputs import EXTRACT_SCHEMAS
 from tierline.plans.scoring import score_window
 from tierline.sources.tables import SCHEMAS, Tables
 from tierline.streaming import jobs as stream_jobs
-from tierline.streaming.daily_counts import read_stream_dir
+from tierline.streaming.daily_counts import PartialStore, read_stream_dir
 
 
 def test_one_row_per_user(spark, root):
@@ -169,6 +170,18 @@ def test_stream_income_tiers_equal_batch_and_keep_finished_days(spark, tmp_path)
     assert _mtimes(out / "scores") == before
 
 
+def test_windows_share_merged_partials(spark, tmp_path):
+    store, day = PartialStore(spark, str(tmp_path)), dt.date(2026, 3, 1)
+    phone, mac = ((7, os, 2048, "m", "", 800, 600, day) for os in ("android", "macos"))
+    for batch, rows in enumerate(([phone, mac], [phone])):
+        store.write_batch("device_metrics", spark.createDataFrame(rows, EXTRACT_SCHEMAS["hardware"]), batch)
+    catalog = spark.createDataFrame([], "model STRING, raw_cate INT, class_score DOUBLE")
+    merged = stream_jobs.merged_extracts(store, catalog)
+    assert [tuple(r) for r in merged.hardware.collect()] == [(7, day, 5.0)]
+    # no window goes back to the partials, which grow with every batch
+    assert not any("/partials/" in f for frame in vars(merged).values() for f in frame.inputFiles())
+
+
 def test_stream_geocode_cache_rerun_adds_nothing(spark, tmp_path):
     root = data_dir("sf0.001")
     out = str(tmp_path / "geo")

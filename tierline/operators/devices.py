@@ -50,8 +50,12 @@ def score_devices(devices: DataFrame, catalog: DataFrame,
 
 def best_device_score(devices: DataFrame, catalog: DataFrame) -> DataFrame:
     """Highest device score per user."""
-    return (score_devices(devices, catalog).groupBy("user_key")
-            .agg(F.max("device_score").alias("device_score")))
+    return best_score(score_devices(devices, catalog))
+
+
+def best_score(scored: DataFrame) -> DataFrame:
+    """Highest ``device_score`` per user of devices that are scored already."""
+    return scored.groupBy("user_key").agg(F.max("device_score").alias("device_score"))
 
 
 def os_score(metrics: DataFrame, scores=OS_SCORES) -> DataFrame:

@@ -35,9 +35,12 @@ class Features:
     locations: DataFrame     # user_key, address_score, n_provinces, travel_score
 
 
-def compute_features(ex: Extracts, end, catalog: DataFrame, region_dim: DataFrame,
+def compute_features(ex: Extracts, end, catalog: DataFrame | None, region_dim: DataFrame,
                      card: Scorecard = Scorecard()) -> Features:
-    """All feature frames from extracts already restricted to the window."""
+    """All feature frames from extracts already restricted to the window.
+
+    Without ``catalog``, the rows of the hardware extract already have their ``device_score``.
+    """
     totals = FE.category_totals(ex.category_visits)
     return Features(
         affinity=FE.category_affinity(totals, card.tier_fractions, card.category_tier_scores,
@@ -47,7 +50,8 @@ def compute_features(ex: Extracts, end, catalog: DataFrame, region_dim: DataFram
                                         card.workstation_threshold),
         demography=FE.demography_scores(scan_day(ex.demography, end), card.gender_scores,
                                         card.age_scores),
-        devices=D.best_device_score(ex.hardware, catalog),
+        devices=(D.best_score(ex.hardware) if catalog is None
+                 else D.best_device_score(ex.hardware, catalog)),
         locations=L.location_scores(ex.location, region_dim, card.major_cities),
     )
 
@@ -60,7 +64,7 @@ def merge_scores(f: Features) -> DataFrame:
         TI.category_columns(f.affinity)])
 
 
-def score_extracts(ex: Extracts, end, catalog: DataFrame, region_dim: DataFrame,
+def score_extracts(ex: Extracts, end, catalog: DataFrame | None, region_dim: DataFrame,
                    card: Scorecard = Scorecard(), keep_eligible: bool = False) -> DataFrame:
     """The score table: features, total, eligibility and income tier per user."""
     feats = compute_features(ex, end, catalog, region_dim, card)

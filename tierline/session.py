@@ -106,6 +106,16 @@ def local_fs_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+def stored(df, name: str, *order: str):
+    """``df`` written once under the shared folder, for many readers that each want a part of it.
+
+    Rows are sorted by the columns ``order`` in each file, so that a filter on these skips the others.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.sortWithinPartitions(*order).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """``df.checkpoint()`` into the shared folder, making sure the folder is set."""
     shared_dir(df.sparkSession)

@@ -96,40 +96,49 @@ class PartialStore:
 
     # ------------------------------------------------------------ current extracts
 
-    def click_long(self) -> DataFrame:
+    @staticmethod
+    def by_user(partials: DataFrame) -> DataFrame:
+        """Partials with each user's rows in one partition, so that merges and later sums shuffle little."""
+        return partials.repartition("user_key")
+
+    def click_partials(self) -> DataFrame:
         from pyspark.sql import types as T
         schema = T.StructType([
             T.StructField("extract_name", T.StringType()), T.StructField("user_key", T.LongType()),
             T.StructField("event_date", T.DateType()), T.StructField("hour", T.IntegerType()),
             T.StructField("count", T.LongType())])
-        return (self.read("click_log", schema)
+        return self.read("click_log", schema)
+
+    def click_long(self) -> DataFrame:
+        return (self.by_user(self.click_partials())
                 .groupBy("extract_name", "user_key", "event_date", "hour")
                 .agg(F.sum("count").cast("long").alias("count")))
 
     def demography(self) -> DataFrame:
         from tierline.plans.inputs import EXTRACT_SCHEMAS
-        return self.read("demography", EXTRACT_SCHEMAS["demography"]).distinct()
+        return self.by_user(self.read("demography", EXTRACT_SCHEMAS["demography"])).distinct()
 
     def hardware(self) -> DataFrame:
         from tierline.plans.inputs import EXTRACT_SCHEMAS
-        return self.read("device_metrics", EXTRACT_SCHEMAS["hardware"]).distinct()
+        return self.by_user(self.read("device_metrics", EXTRACT_SCHEMAS["hardware"])).distinct()
 
     def location(self) -> DataFrame:
         from pyspark.sql import types as T
         schema = T.StructType([T.StructField("user_key", T.LongType()),
                                T.StructField("event_date", T.DateType()),
                                T.StructField("regions", T.ArrayType(T.LongType()))])
-        paths = self.read("region_log", schema).distinct()
+        paths = self.by_user(self.read("region_log", schema)).distinct()
         location = F.element_at("regions", -2)
         return paths.select("user_key", "event_date", location.alias("location"),
                             F.substring(location.cast("string"), 2, 3).alias("province"))
 
-    def extracts(self, checkpoint: bool = False):
-        """Current extracts; ``checkpoint`` sums the click partials once for many readers."""
+    def extracts(self, store: bool = False):
+        """Current extracts; ``store`` sums the click partials once for many readers."""
         from tierline.plans.inputs import Extracts, split_click_extracts
-        from tierline.session import checkpointed
+        from tierline.session import stored
         long = self.click_long()
-        cats, pay, hist = split_click_extracts(checkpointed(long) if checkpoint else long)
+        cats, pay, hist = split_click_extracts(
+            stored(long, "click-extracts", "extract_name", "event_date") if store else long)
         return Extracts(demography=self.demography(), hardware=self.hardware(),
                         location=self.location(), category_visits=cats, payment=pay,
                         histogram=hist)

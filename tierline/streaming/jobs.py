@@ -11,6 +11,7 @@ reprocesses finished days.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from pyspark.sql import types as T
 from tierline.config import DEFAULT_DAYS, Scorecard
 from tierline.operators import extracts as X
 from tierline.operators import geocode as G
+from tierline.operators.devices import score_devices
 from tierline.plans.daily import rolling_affinity_of
 from tierline.plans.scoring import lookups, resolve_identities, score_extracts
-from tierline.session import dataset_path
+from tierline.session import dataset_path, stored
 from tierline.sources.sinks import done_stages, mark_done, write_csv, write_table
 from tierline.sources.tables import Tables, as_date, scan_range
 from tierline.streaming.daily_counts import (LATENESS_DAYS, PartialStore, click_extracts_result,
@@ -75,13 +77,13 @@ def stream_income_tiers(spark: SparkSession, root: str, days: int = DEFAULT_DAYS
     """
     base = _base(spark, root, "income_tiers", out)
     store = ingest(spark, root, base, LOG_STREAMS, sources)
-    span = store.click_long().agg(F.min("event_date").alias("lo"),
-                                  F.max("event_date").alias("hi")).collect()[0]
+    span = store.click_partials().agg(F.min("event_date").alias("lo"),
+                                      F.max("event_date").alias("hi")).collect()[0]
     if span["hi"] is None:
         return spark.createDataFrame([], "user_key BIGINT, total_score DOUBLE, income INT")
     oldest, newest = span["lo"], span["hi"]
-    ex = store.extracts(checkpoint=True)
     catalog, region_dim = lookups(spark, root, card)
+    ex = merged_extracts(store, catalog)
     browser_map = Tables(spark, root).browser_map
     runs = f"{base}/_runs"
     done = {d for s_, d in done_stages(spark, runs, "stream_income_tiers") if s_ == "scored"}
@@ -91,17 +93,27 @@ def stream_income_tiers(spark: SparkSession, root: str, days: int = DEFAULT_DAYS
     while day <= complete:
         if day not in done:
             path = f"{base}/scores/as_of={day.isoformat()}"
-            write_table(score_extracts(_window(ex, day, days), day, catalog, region_dim, card),
+            write_table(score_extracts(_window(ex, day, days), day, None, region_dim, card),
                         path)
             preds = resolve_identities(spark.read.parquet(path), browser_map)
             write_csv(preds.select("browser_id", "income"),
                       f"{base}/predictions/as_of={day.isoformat()}")
             mark_done(spark, runs, "stream_income_tiers", "scored", day)
         day += dt.timedelta(days=1)
-    latest = score_extracts(_window(ex, newest, days), newest, catalog, region_dim, card)
+    latest = score_extracts(_window(ex, newest, days), newest, None, region_dim, card)
     return latest.select("user_key", "total_score", "income")
 
 
+def merged_extracts(store: PartialStore, catalog: DataFrame):
+    """Current extracts for many windows: partials are merged, and devices scored, once for all of them."""
+    ex = store.extracts(store=True)
+    devices = (score_devices(ex.hardware, catalog).groupBy("user_key", "event_date")
+               .agg(F.max("device_score").alias("device_score")))
+    return replace(ex, hardware=stored(devices, "device-scores", "event_date"),
+                   location=stored(ex.location, "locations", "event_date"),
+                   demography=stored(ex.demography, "demography", "event_date"))
+
+
 def _window(ex, end: dt.date, days: int):
     from tierline.plans.inputs import Extracts, window_start
     start = window_start(end, days)
