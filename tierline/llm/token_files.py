@@ -37,7 +37,7 @@ from tierline.llm.words import mix
 
 END_ID = 2
 #: Bounds of an encoder's memory: bytes of text, and different words, that it takes at once.
-SLICE_BYTES, SLICE_WORDS = 8_000_000, 2_000
+SLICE_BYTES, SLICE_WORDS = 4_000_000, 2_000
 _LATIN = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _LATIN_WORD = f"^(?P<core>[{_LATIN}]+)(?P<tail>[!-/:-@\\[-`{{-~]*)$"
 SHARD_SCHEMA = ("shard long, name string, first_key long, last_key long, "
@@ -204,7 +204,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], out: str, definition: str, e
                 for ids in pc.binary_join_element_wise(texts, end, b""):
                     sizes.append(len(ids.as_buffer()) // len(end))
                     f.write(ids.as_buffer())
-            pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
+                pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
     if not sizes:
         store.delete_file(part)
         return
